@@ -1,0 +1,3 @@
+"""DuckDB statements of the queries whose result SQL can state, gathered by name."""
+
+ORACLE_SQL: dict[str, str] = {}
