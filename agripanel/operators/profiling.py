@@ -67,12 +67,22 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _unpivot(agg, fields, ["missing"]).where(F.col("missing") > 0).select("column", F.col("missing").cast("bigint"))
 
 
+def _distinct_text(f: T.StructField) -> Column:
+    """A column's non-missing values as exact text (negative zero folded into zero)."""
+    v = _present(f)
+    if _floating(f.dataType):
+        v = v + F.lit(0.0)
+    return v.cast("string")
+
+
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """One quality line per column: type, present, missing, zero and distinct counts.
 
-    Exact distinct counts let Catalyst expand the rows once per column and count
-    (column, value) pairs in a distributed aggregate; ``approximate=True`` uses a
-    HyperLogLog sketch per column instead (one pass, fixed memory).
+    Present, missing and zero counts come from one wide aggregate.  Exact distinct
+    counts let Catalyst expand the rows once per column and count (column, value)
+    pairs in a distributed aggregate.  ``approximate=True`` instead feeds the
+    unpivoted ``(column, value)`` stream into one HyperLogLog sketch per column
+    (one pass, fixed memory per column).
     """
     fields = df.schema.fields
     aggs = []
@@ -84,12 +94,17 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
             aggs.append(F.count_if(c == 0).alias(f"zeros__{f.name}"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"zeros__{f.name}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(_present(f), rsd).alias(f"distinct__{f.name}"))
-        else:
+        if not approximate:
             aggs.append(F.count_distinct(_present(f)).alias(f"distinct__{f.name}"))
+    metrics = ["non_null", "missing", "zeros"] + ([] if approximate else ["distinct"])
+    prof = _unpivot(df.agg(*aggs), fields, metrics)
+    if approximate:
+        pairs = df.select(
+            F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _distinct_text(f).alias("v")) for f in fields]))
+        )
+        sketch = pairs.groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("distinct"))
+        prof = prof.join(sketch, "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
     name = "distinct_approx" if approximate else "distinct"
-    prof = _unpivot(df.agg(*aggs), fields, ["non_null", "missing", "zeros", "distinct"])
     return prof.select(
         "column",
         "data_type",
@@ -108,7 +123,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     grouped by column.
     """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and (cols is None or f.name in cols)]
-    names = [f.name for f in fields]
     aggs = []
     for f in fields:
         v = _present(f).cast("double")
@@ -135,7 +149,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         "median",
         "q75",
         "max",
-    ).where(F.col("column").isin(names))
+    )
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -91,3 +91,25 @@ def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = cut_lineage(encode_observations(common.long(spark, data_dir)))
     return models.linear_baseline_coefficients(encoded)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COMPLETE_SCENARIO_REQUESTS_SQL = "WITH " + common.TRAINING_TABLE_SQL + """,
+req AS (SELECT DISTINCT ON (request_id) * FROM forecast_requests ORDER BY request_id),
+ma AS (SELECT area, item, quantile_cont(area_harvested, 0.5) AS m FROM training GROUP BY area, item),
+my AS (SELECT item, quantile_cont(yield, 0.5) AS m FROM training GROUP BY item),
+yr AS (SELECT min(year) AS first_year, max(year) AS last_year, CAST(round_even(max(year), -1) AS INTEGER) AS d
+       FROM training),
+c AS (
+  SELECT r.request_id, r.area, r.item, CAST(coalesce(r.year, yr.last_year) AS INTEGER) AS year,
+         coalesce(r.area_harvested, ma.m) AS area_harvested, coalesce(r.yield, my.m) AS yield, r.future,
+         ma.m IS NOT NULL AS known_pair, yr.first_year,
+         CASE WHEN yr.d > yr.last_year THEN yr.d WHEN r.future THEN yr.d + 10 ELSE yr.last_year END AS horizon
+  FROM req r LEFT JOIN ma ON r.area = ma.area AND r.item = ma.item LEFT JOIN my ON r.item = my.item CROSS JOIN yr)
+SELECT request_id, area, item, year, area_harvested, yield, future,
+       coalesce(area IS NOT NULL AND item IS NOT NULL AND known_pair AND year BETWEEN first_year AND horizon
+                AND area_harvested >= 0 AND yield >= 0, false) AS valid
+FROM c"""
+
+REFERENCE_SQL = {"complete_scenario_requests": COMPLETE_SCENARIO_REQUESTS_SQL}

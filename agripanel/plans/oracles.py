@@ -1,3 +1,15 @@
-"""DuckDB statements of the queries whose result SQL can state, gathered by name."""
+"""The reference SQL statements of the jobs, gathered by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement is DuckDB SQL over the source tables registered as views under
+their own names; it lives beside its job in the plans modules.
+"""
+
+from agripanel.plans import exploration, modeling, outlier_jobs, quality, training_views
+
+ORACLE_SQL: dict[str, str] = {
+    **quality.REFERENCE_SQL,
+    **exploration.REFERENCE_SQL,
+    **outlier_jobs.REFERENCE_SQL,
+    **training_views.REFERENCE_SQL,
+    **modeling.REFERENCE_SQL,
+}

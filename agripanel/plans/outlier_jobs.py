@@ -112,3 +112,71 @@ def approx_trim_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.training(spark, data_dir).select(*[F.col(f.name) for f in TRAINING_SCHEMA.fields])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_P = "WITH " + common.PAIR_TABLE_SQL
+_T = "WITH " + common.TRAINING_TABLE_SQL
+
+
+def _box_sql(prefix: str, table: str, keys: list[str], measure: str) -> str:
+    k = ", ".join(keys)
+    on = " AND ".join(f"t.{c} = q.{c}" for c in keys)
+    return prefix + f""",
+q AS (SELECT {k}, count({measure}) AS n, quantile_cont({measure}, 0.25) AS q1, quantile_cont({measure}, 0.5) AS median,
+             quantile_cont({measure}, 0.75) AS q3 FROM {table} WHERE {measure} IS NOT NULL GROUP BY {k}),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT {", ".join("q." + c for c in keys)}, q.n, q.q1, q.median, q.q3, q.lower_fence, q.upper_fence,
+       min(CASE WHEN t.{measure} BETWEEN q.lower_fence AND q.upper_fence THEN t.{measure} END) AS whisker_low,
+       max(CASE WHEN t.{measure} BETWEEN q.lower_fence AND q.upper_fence THEN t.{measure} END) AS whisker_high,
+       count(*) FILTER (WHERE NOT (t.{measure} BETWEEN q.lower_fence AND q.upper_fence)) AS n_fliers
+FROM {table} t JOIN f q ON {on}
+GROUP BY {", ".join("q." + c for c in keys)}, q.n, q.q1, q.median, q.q3, q.lower_fence, q.upper_fence"""
+
+
+FLAG_YIELD_PRODUCTION_OUTLIERS_SQL = _P + " SELECT * FROM pair"
+IQR_FENCES_SQL = _P + """
+SELECT 'yield' AS measure, yq1 AS q1, yq3 AS q3, yq3 - yq1 AS iqr, yq1 - 1.5 * (yq3 - yq1) AS lower,
+       yq3 + 1.5 * (yq3 - yq1) AS upper FROM pair_fences
+UNION ALL
+SELECT 'production', pq1, pq3, pq3 - pq1, pq1 - 1.5 * (pq3 - pq1), pq3 + 1.5 * (pq3 - pq1) FROM pair_fences"""
+OUTLIER_ROWS_SQL = _P + """
+SELECT 'yield' AS measure, item, area, year, yield, production FROM pair WHERE yield_outlier
+UNION ALL
+SELECT 'production', item, area, year, yield, production FROM pair WHERE production_outlier"""
+YIELD_OUTLIERS_BY_YEAR_SQL = _P + " SELECT year, count(*) AS outliers FROM pair WHERE yield_outlier GROUP BY year"
+PRODUCTION_OUTLIERS_BY_YEAR_SQL = _P + " SELECT year, count(*) AS outliers FROM pair WHERE production_outlier GROUP BY year"
+YIELD_OUTLIERS_BY_AREA_SQL = _P + " SELECT area, count(*) AS outliers FROM pair WHERE yield_outlier GROUP BY area"
+PRODUCTION_OUTLIERS_BY_AREA_SQL = _P + " SELECT area, count(*) AS outliers FROM pair WHERE production_outlier GROUP BY area"
+YIELD_BOX_STATS_BY_ITEM_SQL = _box_sql(_P, "pair_base", ["item"], "yield")
+YIELD_BOX_FLIERS_SQL = _P + """,
+q AS (SELECT item, quantile_cont(yield, 0.25) AS q1, quantile_cont(yield, 0.75) AS q3 FROM pair_base GROUP BY item)
+SELECT b.item, b.area, b.year, b.yield, b.production FROM pair_base b JOIN q USING (item)
+WHERE b.yield < q1 - 1.5 * (q3 - q1) OR b.yield > q3 + 1.5 * (q3 - q1)"""
+PRODUCTION_BOX_STATS_BY_ITEM_SQL = _box_sql(_T, "training", ["item"], "production")
+PRODUCTION_BOX_STATS_BY_AREA_ITEM_SQL = _box_sql(_T, "training", ["area", "item"], "production")
+WIDEN_MEASURES_SQL = "WITH " + common.WIDE_TABLE_SQL + " SELECT * FROM wide"
+TRIM_STEP_COUNTS_SQL = _T + """
+SELECT 0 AS step, NULL AS measure, NULL AS lower, NULL AS upper, (SELECT count(*) FROM wide) AS rows_left
+UNION ALL SELECT 1, 'area_harvested', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), (SELECT count(*) FROM w1) FROM f1
+UNION ALL SELECT 2, 'yield', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), (SELECT count(*) FROM w2) FROM f2
+UNION ALL SELECT 3, 'production', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), (SELECT count(*) FROM w3) FROM f3"""
+BUILD_TRAINING_TABLE_SQL = _T + " SELECT * FROM training"
+
+REFERENCE_SQL = {
+    "flag_yield_production_outliers": FLAG_YIELD_PRODUCTION_OUTLIERS_SQL,
+    "iqr_fences": IQR_FENCES_SQL,
+    "outlier_rows": OUTLIER_ROWS_SQL,
+    "yield_outliers_by_year": YIELD_OUTLIERS_BY_YEAR_SQL,
+    "production_outliers_by_year": PRODUCTION_OUTLIERS_BY_YEAR_SQL,
+    "yield_outliers_by_area": YIELD_OUTLIERS_BY_AREA_SQL,
+    "production_outliers_by_area": PRODUCTION_OUTLIERS_BY_AREA_SQL,
+    "yield_box_stats_by_item": YIELD_BOX_STATS_BY_ITEM_SQL,
+    "yield_box_fliers": YIELD_BOX_FLIERS_SQL,
+    "production_box_stats_by_item": PRODUCTION_BOX_STATS_BY_ITEM_SQL,
+    "production_box_stats_by_area_item": PRODUCTION_BOX_STATS_BY_AREA_ITEM_SQL,
+    "widen_measures": WIDEN_MEASURES_SQL,
+    "trim_step_counts": TRIM_STEP_COUNTS_SQL,
+    "build_training_table": BUILD_TRAINING_TABLE_SQL,
+}

@@ -89,3 +89,65 @@ def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assign_folds(common.training(spark, data_dir), 5).select(
         "area", "item", "year", "area_harvested", "yield", "production", "fold"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_T = "WITH " + common.TRAINING_TABLE_SQL
+_SPLIT = _T + """,
+split AS (SELECT *, CAST(('0x' || substr(md5('42|' || area || '|' || item || '|' || CAST(year AS VARCHAR)), 1, 8))
+                          AS BIGINT) % 100 < 20 AS is_test FROM training)"""
+
+TOP_PRODUCERS_SQL = _T + """, p AS (SELECT area, sum(production) AS production FROM training GROUP BY area)
+SELECT CAST(row_number() OVER (ORDER BY production DESC, area) AS INTEGER) AS rank, area, production
+FROM p QUALIFY rank <= 15"""
+TOP_PRODUCERS_BY_ITEM_SQL = _T + """, p AS (SELECT item, area, sum(production) AS production FROM training GROUP BY item, area)
+SELECT item, CAST(row_number() OVER (PARTITION BY item ORDER BY production DESC, area) AS INTEGER) AS rank, area, production
+FROM p QUALIFY rank <= 15"""
+PRODUCTION_BY_AREA_SQL = _T + " SELECT area, sum(production) AS production FROM training GROUP BY area"
+SCORABLE_AREAS_SQL = _T + """ SELECT CAST(row_number() OVER (ORDER BY area) - 1 AS INTEGER) AS position, area
+FROM (SELECT DISTINCT area FROM training)"""
+ITEMS_BY_AREA_SQL = _T + " SELECT area, item, count(DISTINCT year) AS n_years FROM training GROUP BY area, item"
+TRAINING_YEAR_RANGE_SQL = _T + """, r AS (SELECT min(year) AS first_year, max(year) AS last_year,
+                 CAST(round_even(max(year), -1) AS INTEGER) AS d FROM training)
+SELECT first_year, last_year, CASE WHEN d > last_year THEN d ELSE last_year END AS horizon,
+       CASE WHEN d > last_year THEN d ELSE d + 10 END AS future_horizon FROM r"""
+MEDIAN_AREA_HARVESTED_SQL = _T + """ SELECT area, item, quantile_cont(area_harvested, 0.5) AS median_area_harvested
+FROM training GROUP BY area, item"""
+MEDIAN_YIELD_BY_ITEM_SQL = _T + " SELECT item, quantile_cont(yield, 0.5) AS median_yield FROM training GROUP BY item"
+SCENARIO_DEFAULTS_SQL = _T + """,
+ma AS (SELECT area, item, quantile_cont(area_harvested, 0.5) AS m FROM training GROUP BY area, item),
+my AS (SELECT item, quantile_cont(yield, 0.5) AS m FROM training GROUP BY item),
+pairs AS (SELECT DISTINCT area, item, encoded_area, encoded_item FROM training)
+SELECT p.area, p.item, (SELECT max(year) FROM training) AS year, ma.m AS area_harvested, my.m AS yield,
+       p.encoded_area, p.encoded_item
+FROM pairs p JOIN ma USING (area, item) JOIN my USING (item)"""
+AREA_SCATTER_POINTS_SQL = _T + """ SELECT item, year, area_harvested, production FROM training
+WHERE area = (SELECT min(area) FROM training)"""
+SPLIT_TRAINING_ROWS_SQL = _SPLIT + " SELECT area, item, year, area_harvested, yield, production, is_test FROM split"
+ROBUST_SCALED_FEATURES_SQL = _SPLIT + """,
+s AS (SELECT quantile_cont(year, 0.5) AS ym, quantile_cont(year, 0.75) - quantile_cont(year, 0.25) AS yi,
+             quantile_cont(area_harvested, 0.5) AS am,
+             quantile_cont(area_harvested, 0.75) - quantile_cont(area_harvested, 0.25) AS ai,
+             quantile_cont(yield, 0.5) AS lm, quantile_cont(yield, 0.75) - quantile_cont(yield, 0.25) AS li
+      FROM split WHERE NOT is_test)
+SELECT area, item, year, is_test,
+       (year - ym) / CASE WHEN yi = 0 THEN 1 ELSE yi END AS year_scaled,
+       (area_harvested - am) / CASE WHEN ai = 0 THEN 1 ELSE ai END AS area_harvested_scaled,
+       (yield - lm) / CASE WHEN li = 0 THEN 1 ELSE li END AS yield_scaled
+FROM split, s"""
+
+REFERENCE_SQL = {
+    "top_producers": TOP_PRODUCERS_SQL,
+    "top_producers_by_item": TOP_PRODUCERS_BY_ITEM_SQL,
+    "production_by_area": PRODUCTION_BY_AREA_SQL,
+    "scorable_areas": SCORABLE_AREAS_SQL,
+    "items_by_area": ITEMS_BY_AREA_SQL,
+    "training_year_range": TRAINING_YEAR_RANGE_SQL,
+    "median_area_harvested": MEDIAN_AREA_HARVESTED_SQL,
+    "median_yield_by_item": MEDIAN_YIELD_BY_ITEM_SQL,
+    "scenario_defaults": SCENARIO_DEFAULTS_SQL,
+    "area_scatter_points": AREA_SCATTER_POINTS_SQL,
+    "split_training_rows": SPLIT_TRAINING_ROWS_SQL,
+    "robust_scaled_features": ROBUST_SCALED_FEATURES_SQL,
+}
