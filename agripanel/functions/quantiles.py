@@ -80,6 +80,8 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     bounded_groups: bool = False,
+    small_group: int = SMALL_GROUP,
+    known_groups: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``col`` (nulls skipped) per group of ``by``.
 
@@ -87,6 +89,8 @@ def exact_quantiles(
     quantile is the linear interpolation at position ``p * (n - 1)`` of the
     sorted values, repeats counted.  Without ``by`` the result is one row, with
     null quantiles when there are no values.  Groups without any value are absent.
+    ``known_groups`` (an upper bound on the group count, e.g. the number of
+    unpivoted columns) lets the per-group ranges be broadcast without counting.
     """
     by = list(by)
     names = _names(probs, names)
@@ -107,9 +111,10 @@ def exact_quantiles(
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", sketch_probs, accuracy).alias("_ap"),
     ).cache()
-    broadcast = not by or stats.count() * len(probs) <= BROADCAST_GROUP_LIMIT
+    groups = known_groups if known_groups is not None else (stats.count() if by else 1)
+    broadcast = groups * len(probs) <= BROADCAST_GROUP_LIMIT
 
-    small = F.col("_n") <= SMALL_GROUP
+    small = F.col("_n") <= small_group
     brackets = stats.where(F.col("_n") > 0).select(
         *by,
         "_n",

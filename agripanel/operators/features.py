@@ -44,14 +44,26 @@ def global_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "
     )
 
 
+# Distinct-value counts up to this size are ranked in one task; larger ones use the
+# distributed ordered index.
+SINGLE_TASK_RANK_LIMIT = 1_000_000
+
+
 def dense_codes(df: DataFrame, col: str, code: str | None = None) -> DataFrame:
     """``(col, code)`` for each distinct non-null value: its 0-based rank in code-point order.
 
     Spark compares strings by their UTF-8 bytes, which orders them by code point.
+    The distinct values are counted first: a code list of at most
+    ``SINGLE_TASK_RANK_LIMIT`` values is ranked by a window in one task, a larger
+    one by :func:`global_row_index`.
     """
     code = code or f"encoded_{col}"
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return global_row_index(distinct, [col], "_code").select(col, F.col("_code").cast("int").alias(code))
+    if distinct.count() <= SINGLE_TASK_RANK_LIMIT:
+        ranked = distinct.withColumn("_code", F.row_number().over(Window.orderBy(col)) - 1)
+    else:
+        ranked = global_row_index(distinct, [col], "_code")
+    return ranked.select(col, F.col("_code").cast("int").alias(code))
 
 
 def add_codes(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None, replace: bool = False) -> DataFrame:
@@ -107,7 +119,7 @@ def robust_scaler_stats(train: DataFrame, cols: Sequence[str] = SCALED_FEATURES)
     The statistics are computed in one distributed pass over the unpivoted columns.
     """
     long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])))
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["c"], names=["q1", "med", "q3"]).collect()
+    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["c"], names=["q1", "med", "q3"], known_groups=len(cols)).collect()
     found = {r["c"]: r for r in qs}
     stats = {}
     for c in cols:

@@ -48,6 +48,8 @@ def fence_table(df: DataFrame, cols: Sequence[str], method: str = "exact", accur
     """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values."""
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])))
     kwargs = {"accuracy": accuracy} if accuracy else {}
+    if method == "exact":
+        kwargs["known_groups"] = len(cols)
     qs = quantiles(long, "v", [0.25, 0.75], by=["measure"], names=["q1", "q3"], method=method, **kwargs)
     iqr = F.col("q3") - F.col("q1")
     return qs.select(

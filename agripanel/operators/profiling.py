@@ -137,7 +137,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _present(f).cast("double").alias("v")) for f in fields]))
     )
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["column"], names=["q25", "median", "q75"])
+    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["column"], names=["q25", "median", "q75"], known_groups=len(fields))
     out = moments.join(qs.drop("n"), "column", "left")
     return out.select(
         "column",

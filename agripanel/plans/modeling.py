@@ -20,30 +20,35 @@ from agripanel.session import cut_lineage, work_path
 log = logging.getLogger(__name__)
 
 
+def _model_path(spark: SparkSession, training: DataFrame, params: models.ForestParams) -> str:
+    return work_path(spark, "models", "production", f"{models.training_fingerprint(training)}-{params.key()}")
+
+
 def production_model(
     spark: SparkSession, training: DataFrame, params: models.ForestParams = models.ForestParams()
-) -> tuple[PipelineModel, DataFrame | None]:
-    """The fitted production pipeline for ``training``, reloaded when already saved.
+) -> tuple[PipelineModel, DataFrame]:
+    """The fitted production pipeline for ``training`` and its hold-out metrics.
 
-    Returns the model and, when it was fitted now, its hold-out metrics.
+    Both are saved below the shared folder under the training table's content
+    fingerprint; a later call with the same table and settings reloads them
+    instead of refitting.
     """
-    path = work_path(spark, "models", "production", f"{models.training_fingerprint(training)}-{params.key()}")
+    path = _model_path(spark, training, params)
     try:
-        return PipelineModel.load(path), None
+        return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/metrics")
     except Exception:  # not saved yet: fit, then keep it for scoring
         log.info("fitting production model into %s", path)
     model, metrics = models.train_and_evaluate(training, params)
-    model.write().overwrite().save(path)
-    return model, metrics
+    model.write().overwrite().save(f"{path}/pipeline")
+    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    return model, spark.read.parquet(f"{path}/metrics")
 
 
 def train_production_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
-    """Fit the production forest on the train rows, keep it, and report test-row errors
-    on the original tonnage scale."""
+    """Fit the production forest on the train rows, keep it for scoring, and report
+    test-row errors on the original tonnage scale."""
     training = cut_lineage(common.training(spark, data_dir))
-    model, metrics = models.train_and_evaluate(training, params)
-    path = work_path(spark, "models", "production", f"{models.training_fingerprint(training)}-{params.key()}")
-    model.write().overwrite().save(path)
+    _, metrics = production_model(spark, training, params)
     return metrics
 
 
