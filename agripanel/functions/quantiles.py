@@ -15,10 +15,11 @@ avoids that in two passes:
 
 Every range is checked; if a sketch ever missed (it cannot by its guarantee, but
 the check is cheap) the affected groups are resolved again from their full range.
-Groups with at most ``SMALL_GROUP`` values skip the sketch and use their full
-range directly.  Where the caller knows each group is small (for example one
-area and item over the years), ``bounded_groups=True`` uses ``F.percentile``
-with map-side partial aggregation instead.
+Group sizes are counted first: when every group has at most
+``SINGLE_BUFFER_LIMIT`` values, one ``F.percentile`` aggregate is exact with a
+buffer of proven size, and the two-pass selection is skipped.  Where the caller
+knows each group is small (for example one area and item over the years),
+``bounded_groups=True`` skips the count as well.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
 SMALL_GROUP = 4096
+# Largest group whose values may share one aggregation buffer (F.percentile).
+SINGLE_BUFFER_LIMIT = 1_000_000
 BROADCAST_GROUP_LIMIT = 500_000
 
 
@@ -82,6 +85,7 @@ def exact_quantiles(
     bounded_groups: bool = False,
     small_group: int = SMALL_GROUP,
     known_groups: int | None = None,
+    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
 ) -> DataFrame:
     """Exact quantiles of ``col`` (nulls skipped) per group of ``by``.
 
@@ -89,18 +93,41 @@ def exact_quantiles(
     quantile is the linear interpolation at position ``p * (n - 1)`` of the
     sorted values, repeats counted.  Without ``by`` the result is one row, with
     null quantiles when there are no values.  Groups without any value are absent.
-    ``known_groups`` (an upper bound on the group count, e.g. the number of
-    unpivoted columns) lets the per-group ranges be broadcast without counting.
+
+    Group sizes are counted first.  When no group exceeds ``single_buffer_limit``
+    values (or ``bounded_groups`` says so), one ``F.percentile`` aggregate is
+    exact and its per-group buffer is bounded by that limit; otherwise the
+    sketch-bracketed two-pass selection runs.  ``known_groups`` (an upper bound on
+    the group count, e.g. the number of unpivoted columns) lets the per-group
+    ranges be broadcast without counting the groups.
     """
     by = list(by)
     names = _names(probs, names)
     value = F.col(col) if isinstance(col, str) else col
     base = df.select(*by, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    if bounded_groups and by:
+    def single_buffer() -> DataFrame:
         out = base.groupBy(*by).agg(F.count("_v").alias("n"), F.percentile("_v", list(probs)).alias("_q"))
         return out.select(*by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
+    if bounded_groups and by:
+        return single_buffer()
+    largest = base.groupBy(*by).agg(F.count("_v").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= single_buffer_limit:
+        return single_buffer()
+    return _bracketed(base, probs, by, names, accuracy, small_group, known_groups)
+
+
+def _bracketed(
+    base: DataFrame,
+    probs: Sequence[float],
+    by: list[str],
+    names: list[str],
+    accuracy: int,
+    small_group: int,
+    known_groups: int | None,
+) -> DataFrame:
+    """The sketch-bracketed exact selection for groups too large for one buffer."""
     delta = 3.0 / accuracy
     sketch_probs: list[float] = []
     for p in probs:
