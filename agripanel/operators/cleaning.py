@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agripanel.functions.scalar import is_missing, zero_to_null
+from agripanel.session import cut_lineage
 
 LONG_COLUMNS = ["area", "item", "element", "year", "value"]
 SERIES_KEY = ["area_code", "item_code", "element_code"]
@@ -146,33 +147,87 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def ordered_fill(
+    df: DataFrame,
+    cols: Sequence[str],
+    order_by: Sequence,
+    by: Sequence[str] = (),
+    forward: bool = True,
+    backward: bool = True,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Fill nulls in ``cols`` within each ``by`` group in ``order_by`` order: from the
+    nearest earlier non-null value (``forward``), and where there is none, from the
+    nearest later one (``backward``).
+
+    No group is ever held by one task.  Rows are range-partitioned on the group and
+    order keys, so a large group spans several chunks (one chunk per partition,
+    pinned by a checkpoint).  Each chunk is filled locally by windows over
+    ``(group, chunk)``; a per-chunk summary (its last and first non-null values,
+    one row per group and chunk) supplies the value carried in from earlier or
+    later chunks of the same group.  ``chunks`` fixes the number of chunks; by
+    default adaptive execution sizes them from the data volume.
+    """
+    by = list(by)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    keys = [*[F.col(b) for b in by], *order]
+    ranged = df.repartitionByRange(chunks, *keys) if chunks else df.repartitionByRange(*keys)
+    chunked = cut_lineage(ranged.withColumn("_chunk", F.spark_partition_id()))
+    key = [*by, "_chunk"]
+    upto = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    local = chunked.select(
+        "*",
+        F.row_number().over(Window.partitionBy(*key).orderBy(*order)).alias("_rn"),
+        *[F.last(c, ignorenulls=True).over(upto).alias(f"_f_{c}") for c in cols],
+        *[F.first(c, ignorenulls=True).over(onward).alias(f"_b_{c}") for c in cols],
+    )
+    summary = local.groupBy(*key).agg(
+        *[F.max_by(f"_f_{c}", "_rn").alias(f"_last_{c}") for c in cols],
+        *[F.min_by(f"_b_{c}", "_rn").alias(f"_first_{c}") for c in cols],
+    )
+    # One row per chunk of a group: bounded by the number of partitions.
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(
+        *key,
+        *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_cf_{c}") for c in cols],
+        *[F.first(f"_first_{c}", ignorenulls=True).over(later).alias(f"_cb_{c}") for c in cols],
+    )
+    joined = local.join(carry, key, "left")
+
+    def filled(c: str):
+        parts = []
+        if forward:
+            parts += [F.col(f"_f_{c}"), F.col(f"_cf_{c}")]
+        if backward:
+            parts += [F.col(f"_b_{c}"), F.col(f"_cb_{c}")]
+        return F.coalesce(F.col(c), *parts).alias(c)
+
+    return joined.select(*[filled(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """Carry the last non-missing value down each ``by`` group in ``order_by`` order."""
-    w = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    return ordered_fill(df, cols, order_by, by, forward=True, backward=False)
 
 
 def backward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """Carry the next non-missing value up each ``by`` group, covering leading gaps."""
-    w = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return df.withColumns({c: F.first(F.col(c), ignorenulls=True).over(w) for c in cols})
+    return ordered_fill(df, cols, order_by, by, forward=False, backward=True)
 
 
 def fill_series_gaps(raw: DataFrame) -> DataFrame:
     """Fill each missing value of an area-item-element series from the nearest earlier
     figure, or, for leading gaps, from the nearest later one.
 
-    A series is ordered by year, release time, then value (missing last).  Windows
-    are partitioned by series, whose length is bounded by years times revisions, so
-    no task ever holds more than one series at a time regardless of item skew.
+    A series is ordered by year, release time, then value (missing last); NaN counts
+    as missing and zero as a value.  ``filled`` marks the rows whose value was missing.
     """
-    order = [F.col("year"), F.col("released_at"), F.col("value").asc_nulls_last()]
     base = raw.select(*SERIES_KEY, "year", "released_at", "value").withColumn(
         "filled", is_missing("value")
     ).withColumn("value", F.when(~F.col("filled"), F.col("value")))
-    before = Window.partitionBy(*SERIES_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*SERIES_KEY).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return base.withColumn(
-        "value",
-        F.coalesce(F.last("value", ignorenulls=True).over(before), F.first("value", ignorenulls=True).over(after)),
-    ).select(*SERIES_KEY, "year", "released_at", "value", "filled")
+    order = [F.col("year"), F.col("released_at"), F.col("value").asc_nulls_last()]
+    return ordered_fill(base, ["value"], order, SERIES_KEY).select(
+        *SERIES_KEY, "year", "released_at", "value", "filled"
+    )

@@ -81,6 +81,23 @@ def add_codes(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None =
     return out
 
 
+class UnseenLabel(ValueError):
+    """Raised when rows carry a label that a fitted code list does not know."""
+
+
+def apply_encoding(df: DataFrame, codes: DataFrame, col: str, code: str | None = None) -> DataFrame:
+    """Attach fitted codes (``col, code`` rows from :func:`dense_codes`) to new rows.
+
+    A non-null label missing from the code list is an error, as with a fitted
+    label encoder; the check is one anti-join against the (small) code list.
+    """
+    code = code or f"encoded_{col}"
+    unseen = df.select(col).where(F.col(col).isNotNull()).join(codes.select(col), col, "left_anti").limit(5).collect()
+    if unseen:
+        raise UnseenLabel(f"unseen {col} labels: {[r[0] for r in unseen]}")
+    return df.join(codes.select(col, code), col, "left")
+
+
 def encode_observations(long: DataFrame) -> DataFrame:
     """Area, item and element replaced by their dense codes; year and value unchanged."""
     coded = add_codes(long, ["area", "item", "element"], ["_ca", "_ci", "_ce"])

@@ -58,6 +58,22 @@ def test_forward_then_backward_fill(spark):
     assert col(bf.orderBy("i"), "v") == [5.0, 5.0, 5.0, 7.0, 7.0]
 
 
+def test_fill_across_many_chunks_of_one_group(spark):
+    # One large group spread over many range partitions, with gaps at chunk edges.
+    n = 3000
+    rows = [(g, i, (float(i) if i % 97 == 5 else None)) for g in ("hot", "cold") for i in range(n)]
+    rows.append(("empty", 0, None))
+    df = spark.createDataFrame(rows, "g string, i int, v double").repartition(16)
+    filled = cleaning.ordered_fill(df, ["v"], ["i"], ["g"], chunks=16)
+    out = {(r["g"], r["i"]): r["v"] for r in filled.collect()}
+    known = [i for i in range(n) if i % 97 == 5]
+    for i in range(n):
+        prev = [k for k in known if k <= i]
+        want = float(prev[-1]) if prev else float(known[0])
+        assert out[("hot", i)] == want
+    assert out[("empty", 0)] is None
+
+
 def test_clean_observations_semantics(spark):
     rows = [
         ("A", "Maize", "Yield", 2000, 10.0, "x"),
@@ -143,6 +159,14 @@ def test_codes_follow_code_point_order(spark):
     assert codes == {"Brand#1": 0, "Brand#10": 1, "Brand#2": 2, "brand#1": 3, "Émile": 4}
 
 
+def test_unseen_label_raises(spark):
+    fitted = features.dense_codes(spark.createDataFrame([("a",), ("b",)], "x string"), "x")
+    ok = features.apply_encoding(spark.createDataFrame([("b",), (None,)], "x string"), fitted, "x")
+    assert sorted(r["encoded_x"] for r in ok.collect() if r["x"]) == [1]
+    with pytest.raises(features.UnseenLabel):
+        features.apply_encoding(spark.createDataFrame([("c",)], "x string"), fitted, "x")
+
+
 def test_robust_scaling(spark):
     df = spark.createDataFrame(
         [(float(a), float(b)) for a, b in zip([1, 2, 3, 4, 10, 20], [5, 5, 5, 5, 5, 9])], "x double, y double"

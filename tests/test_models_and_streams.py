@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from agripanel.operators import models, scenarios
@@ -19,7 +18,7 @@ def training_rows(spark, n=400):
     for i in range(n):
         area = f"area{i % 7}"
         item = f"item{i % 5}"
-        year = 1990 + (i % 30)
+        year = 1990 + (i % 34)
         ah = 100.0 + (i * 37) % 900
         yl = 1000.0 + (i * 53) % 4000
         prod = ah * yl / 1000.0
@@ -72,7 +71,7 @@ def test_requests_are_completed_validated_and_forecast_flat(spark):
     )
     done = {r["request_id"]: r for r in scenarios.complete_requests(df, training).collect()}
     assert len(done) == 5
-    assert done[1]["valid"] and done[1]["year"] == 2019 and done[1]["area_harvested"] is not None
+    assert done[1]["valid"] and done[1]["year"] == 2023 and done[1]["area_harvested"] is not None
     assert not done[2]["valid"] and not done[3]["valid"] and not done[4]["valid"]
     assert done[5]["valid"]
     completed = scenarios.complete_requests(df, training)
@@ -81,8 +80,8 @@ def test_requests_are_completed_validated_and_forecast_flat(spark):
     assert preds[2]["predicted_production"] is None
     assert lo <= preds[1]["predicted_production"] <= hi
     fc = scenarios.forecast_requests(model, completed, training).where("request_id = 5").collect()
-    # Last training year 2019: requested 2025 gives 2020..2025, one constant value.
-    assert sorted(r["year"] for r in fc) == list(range(2020, 2026))
+    # Last training year 2023: requested 2025 gives 2024..2025, one constant value.
+    assert sorted(r["year"] for r in fc) == [2024, 2025]
     assert len({round(r["predicted_production"], 9) for r in fc}) == 1
     assert math.isclose(fc[0]["predicted_production"], preds[5]["predicted_production"], rel_tol=1e-12)
 
