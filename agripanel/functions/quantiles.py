@@ -86,6 +86,7 @@ def exact_quantiles(
     small_group: int = SMALL_GROUP,
     known_groups: int | None = None,
     single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
+    max_group_size: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``col`` (nulls skipped) per group of ``by``.
 
@@ -99,7 +100,9 @@ def exact_quantiles(
     exact and its per-group buffer is bounded by that limit; otherwise the
     sketch-bracketed two-pass selection runs.  ``known_groups`` (an upper bound on
     the group count, e.g. the number of unpivoted columns) lets the per-group
-    ranges be broadcast without counting the groups.
+    ranges be broadcast without counting the groups; ``max_group_size`` (an
+    upper bound on any group's size, e.g. the row count of a materialised input)
+    skips counting the group sizes.
     """
     by = list(by)
     names = _names(probs, names)
@@ -112,7 +115,10 @@ def exact_quantiles(
 
     if bounded_groups and by:
         return single_buffer()
-    largest = base.groupBy(*by).agg(F.count("_v").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    if max_group_size is not None:
+        largest = max_group_size
+    else:
+        largest = base.groupBy(*by).agg(F.count("_v").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
     if largest <= single_buffer_limit:
         return single_buffer()
     return _bracketed(base, probs, by, names, accuracy, small_group, known_groups)

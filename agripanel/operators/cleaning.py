@@ -129,21 +129,40 @@ def impute_value_by_element(raw: DataFrame) -> DataFrame:
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """What the cleaning does, in one small table: per column of the long table, the
     missing count in the distinct source rows before and after filling, plus the
-    number of repeated rows removed (same on every line)."""
+    number of repeated rows removed (same on every line).
+
+    One aggregate over the distinct rows gives every figure: a column is still
+    missing after filling only where it has no value at all to take a mean from
+    (text columns are not filled).
+    """
     distinct = _distinct_source_rows(raw)
     zeroed = distinct.select("area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value"))
-    filled = impute_mean(zeroed, ["year", "value"])
-    before = zeroed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in LONG_COLUMNS])
-    after = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in LONG_COLUMNS])
-    removed = raw.agg(F.count(F.lit(1)).alias("n_raw")).crossJoin(distinct.agg(F.count(F.lit(1)).alias("n_distinct")))
-
-    def unpivot(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias(name)) for c in LONG_COLUMNS])))
-
-    return (
-        unpivot(before, "missing_before")
-        .join(unpivot(after, "missing_after"), "column")
-        .crossJoin(removed.select((F.col("n_raw") - F.col("n_distinct")).alias("repeats_removed")))
+    filled_cols = {"year", "value"}
+    agg = zeroed.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_miss_{c}") for c in LONG_COLUMNS],
+        *[F.count(F.col(c)).alias(f"_have_{c}") for c in filled_cols],
+    ).crossJoin(raw.agg(F.count(F.lit(1)).alias("_raw")))
+
+    def after(c: str):
+        if c not in filled_cols:
+            return F.col(f"_miss_{c}")
+        return F.when(F.col(f"_have_{c}") > 0, F.lit(0)).otherwise(F.col(f"_miss_{c}"))
+
+    return agg.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column"),
+                        F.col(f"_miss_{c}").cast("bigint").alias("missing_before"),
+                        after(c).cast("bigint").alias("missing_after"),
+                        (F.col("_raw") - F.col("_n")).cast("bigint").alias("repeats_removed"),
+                    )
+                    for c in LONG_COLUMNS
+                ]
+            )
+        )
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agripanel.functions.quantiles import exact_quantiles
 from agripanel.functions.scalar import is_test_row
@@ -69,13 +70,31 @@ def dense_codes(df: DataFrame, col: str, code: str | None = None) -> DataFrame:
 def add_codes(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None, replace: bool = False) -> DataFrame:
     """Join the dense code of each column of ``cols`` (ranked over ``df``'s own values).
 
-    The code tables have one row per distinct value; adaptive execution
-    broadcasts them when they are small and shuffles otherwise.
+    Text columns share one pass: their distinct ``(column, value)`` pairs are
+    collected once, counted per column, and ranked per column (in one task per
+    column when its code list is within ``SINGLE_TASK_RANK_LIMIT``).  The code
+    tables have one row per distinct value; adaptive execution broadcasts them
+    when they are small and shuffles otherwise.
     """
+    cols = list(cols)
     names = list(names) if names is not None else [f"encoded_{c}" for c in cols]
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    tables: dict[str, DataFrame] = {}
+    if len(cols) > 1 and all(isinstance(types[c], T.StringType) for c in cols):
+        pairs = (
+            df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])))
+            .where(F.col("_val").isNotNull())
+            .distinct()
+            .cache()
+        )
+        sizes = dict((r["_col"], r["count"]) for r in pairs.groupBy("_col").count().collect())
+        if max(sizes.values(), default=0) <= SINGLE_TASK_RANK_LIMIT:
+            ranked = pairs.withColumn("_code", F.row_number().over(Window.partitionBy("_col").orderBy("_val")) - 1)
+            for c, n in zip(cols, names, strict=True):
+                tables[c] = ranked.where(F.col("_col") == c).select(F.col("_val").alias(c), F.col("_code").cast("int").alias(n))
     out = df
     for c, n in zip(cols, names, strict=True):
-        out = out.join(dense_codes(df, c, n), c, "left")
+        out = out.join(tables[c] if c in tables else dense_codes(df, c, n), c, "left")
         if replace:
             out = out.drop(c).withColumnRenamed(n, c)
     return out

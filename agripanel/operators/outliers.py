@@ -44,12 +44,17 @@ class Fence:
         return None if self.q1 is None else self.q3 + self.factor * self.iqr
 
 
-def fence_table(df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None) -> DataFrame:
-    """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values."""
+def fence_table(
+    df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values.
+
+    ``max_rows`` is an upper bound on the rows of ``df`` when already known."""
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])))
     kwargs = {"accuracy": accuracy} if accuracy else {}
     if method == "exact":
         kwargs["known_groups"] = len(cols)
+        kwargs["max_group_size"] = max_rows
     qs = quantiles(long, "v", [0.25, 0.75], by=["measure"], names=["q1", "q3"], method=method, **kwargs)
     iqr = F.col("q3") - F.col("q1")
     return qs.select(
@@ -62,8 +67,10 @@ def fence_table(df: DataFrame, cols: Sequence[str], method: str = "exact", accur
     )
 
 
-def compute_fences(df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None) -> dict[str, Fence]:
-    rows = {r["measure"]: r for r in fence_table(df, cols, method, accuracy).collect()}
+def compute_fences(
+    df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None, max_rows: int | None = None
+) -> dict[str, Fence]:
+    rows = {r["measure"]: r for r in fence_table(df, cols, method, accuracy, max_rows).collect()}
     return {c: Fence(c, rows[c]["q1"] if c in rows else None, rows[c]["q3"] if c in rows else None) for c in cols}
 
 
@@ -87,7 +94,7 @@ def flag_yield_production_outliers(long: DataFrame, method: str = "exact") -> Da
     whole table's 1.5-IQR fences.  The joined table is checkpointed because the
     fences and the flags both read it."""
     pair = cut_lineage(pair_measures(long))
-    fences = compute_fences(pair, ["yield", "production"], method)
+    fences = compute_fences(pair, ["yield", "production"], method, max_rows=pair.count())
     return pair.withColumns(
         {"yield_outlier": outside("yield", fences["yield"]), "production_outlier": outside("production", fences["production"])}
     )
@@ -130,9 +137,11 @@ def trim_sequential(
     """
     cond = F.lit(True)
     steps: list[TrimStep] = []
+    # Survivors never outnumber the materialised input, so one count bounds every step.
+    n_rows = wide.count() if method == "exact" else None
     for i, c in enumerate(cols, start=1):
         survivors = wide.where(cond)
-        fence = compute_fences(survivors, [c], method, accuracy)[c]
+        fence = compute_fences(survivors, [c], method, accuracy, n_rows)[c]
         cond = cond & within(c, fence)
         n = wide.where(cond).count() if count_rows else None
         steps.append(TrimStep(i, c, fence.lower, fence.upper, n))
