@@ -38,9 +38,9 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # Common table expressions restating the shared inputs in SQL, used by the
-# reference statements of the jobs (tables registered as views under their names).
+# equivalent statements of the jobs (tables registered as views under their names).
 
 LONG_TABLE_SQL = """
 raw AS (

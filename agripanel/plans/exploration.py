@@ -140,7 +140,7 @@ def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _L = "WITH " + common.LONG_TABLE_SQL
 _PROD = _L + """,
@@ -226,7 +226,7 @@ SELECT f.item, f.row_count, f.production_total, g.mean_growth,
             WHEN g.mean_growth = 0 THEN 'flat' END AS trend
 FROM f LEFT JOIN g USING (item)"""
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "item_frequency": ITEM_FREQUENCY_SQL,
     "area_frequency": AREA_FREQUENCY_SQL,
     "item_frequency_extremes": ITEM_FREQUENCY_EXTREMES_SQL,

@@ -46,7 +46,7 @@ def production_model(
 
 def train_production_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Fit the production forest on the train rows, keep it for scoring, and report
-    test-row errors on the original tonnage scale."""
+    test-row errors on the tonnage scale."""
     training = cut_lineage(common.training(spark, data_dir))
     _, metrics = production_model(spark, training, params)
     return metrics
@@ -98,7 +98,7 @@ def linear_baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFram
     return models.linear_baseline_coefficients(encoded)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 COMPLETE_SCENARIO_REQUESTS_SQL = "WITH " + common.TRAINING_TABLE_SQL + """,
 req AS (SELECT DISTINCT ON (request_id) * FROM forecast_requests ORDER BY request_id),
@@ -117,4 +117,4 @@ SELECT request_id, area, item, year, area_harvested, yield, future,
                 AND area_harvested >= 0 AND yield >= 0, false) AS valid
 FROM c"""
 
-REFERENCE_SQL = {"complete_scenario_requests": COMPLETE_SCENARIO_REQUESTS_SQL}
+EQUIVALENT_SQL = {"complete_scenario_requests": COMPLETE_SCENARIO_REQUESTS_SQL}

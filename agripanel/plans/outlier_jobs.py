@@ -114,7 +114,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.training(spark, data_dir).select(*[F.col(f.name) for f in TRAINING_SCHEMA.fields])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _P = "WITH " + common.PAIR_TABLE_SQL
 _T = "WITH " + common.TRAINING_TABLE_SQL
@@ -164,7 +164,7 @@ UNION ALL SELECT 2, 'yield', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), (SELECT
 UNION ALL SELECT 3, 'production', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), (SELECT count(*) FROM w3) FROM f3"""
 BUILD_TRAINING_TABLE_SQL = _T + " SELECT * FROM training"
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "flag_yield_production_outliers": FLAG_YIELD_PRODUCTION_OUTLIERS_SQL,
     "iqr_fences": IQR_FENCES_SQL,
     "outlier_rows": OUTLIER_ROWS_SQL,

@@ -120,7 +120,7 @@ def long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.long(spark, data_dir).select(*[F.col(c) for c in LONG_SCHEMA.fieldNames()])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _NUMERIC = ["area_code", "element_code", "year_code", "year", "value"]
 _COLUMNS = OBSERVATION_SCHEMA.fieldNames()
@@ -184,7 +184,7 @@ SELECT area_code, item_code, element_code, year, released_at,
          AS value, filled
 FROM s"""
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "table_shape": TABLE_SHAPE_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "null_counts": NULL_COUNTS_SQL,

@@ -91,7 +91,7 @@ def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _T = "WITH " + common.TRAINING_TABLE_SQL
 _SPLIT = _T + """,
@@ -137,7 +137,7 @@ SELECT area, item, year, is_test,
        (yield - lm) / CASE WHEN li = 0 THEN 1 ELSE li END AS yield_scaled
 FROM split, s"""
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "top_producers": TOP_PRODUCERS_SQL,
     "top_producers_by_item": TOP_PRODUCERS_BY_ITEM_SQL,
     "production_by_area": PRODUCTION_BY_AREA_SQL,

@@ -1,11 +1,11 @@
-"""Every job that has reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every job that has equivalent SQL gives the same rows as DuckDB on the same tables."""
 
 import os
 
 import pytest
 
 from agripanel.plans import exploration, modeling, outlier_jobs, quality, training_views
-from agripanel.plans.oracles import ORACLE_SQL
+from agripanel.plans.sql_statements import EQUIVALENT_SQL
 from tests.compare import diff_rows, duckdb_rows
 
 MODULES = [quality, exploration, outlier_jobs, training_views, modeling]
@@ -19,12 +19,12 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(EQUIVALENT_SQL))
+def test_matches_equivalent_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     got = [tuple(r) for r in job(name)(spark, data_dir).collect()]
-    _, want = duckdb_rows(data_dir, ORACLE_SQL[name])
+    _, want = duckdb_rows(data_dir, EQUIVALENT_SQL[name])
     problem = diff_rows(got, want)
     assert problem is None, f"{name} on {folder}: {problem}"

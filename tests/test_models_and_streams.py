@@ -87,6 +87,7 @@ def test_requests_are_completed_validated_and_forecast_flat(spark):
 
 
 def observation(i, area_code=1, value=1.0, released=None, year=2000, element="Production", area="A"):
+    """A made-up export row for the stream tests."""
     released = released or dt.datetime(2020, 1, 1)
     return ("CLP", "Crops", area_code, area, 2330, element, "0001", "Maize", year, year, "t", value, "A",
             "Official", None, released + dt.timedelta(seconds=i))

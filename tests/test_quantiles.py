@@ -11,7 +11,7 @@ from agripanel.functions.quantiles import approx_quantiles, exact_quantiles
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
-def reference(values, p):
+def textbook(values, p):
     return float(np.percentile(np.array(values, dtype=float), p * 100, method="linear"))
 
 
@@ -32,7 +32,7 @@ def test_matches_linear_interpolation(spark, groups):
         for g, vs in groups.items():
             assert out[g]["n"] == len(vs)
             for i, p in enumerate(PROBS):
-                assert np.isclose(out[g][f"q{i}"], reference(vs, p), rtol=1e-12, atol=1e-9)
+                assert np.isclose(out[g][f"q{i}"], textbook(vs, p), rtol=1e-12, atol=1e-9)
 
 
 def test_hot_group_and_global(spark):
@@ -42,10 +42,10 @@ def test_hot_group_and_global(spark):
     out = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], by=["g"], small_group=100, accuracy=1000, single_buffer_limit=0).collect()}
     hot = [float(i % 97) for i in range(20000)]
     for i, p in enumerate([0.1, 0.5, 0.9]):
-        assert out["hot"][f"q{i}"] == pytest.approx(reference(hot, p))
-        assert out["cold"][f"q{i}"] == pytest.approx(reference(list(map(float, range(7))), p))
+        assert out["hot"][f"q{i}"] == pytest.approx(textbook(hot, p))
+        assert out["cold"][f"q{i}"] == pytest.approx(textbook(list(map(float, range(7))), p))
     glob = exact_quantiles(df, "v", [0.5], small_group=100, accuracy=1000, single_buffer_limit=0).collect()[0]
-    assert glob["q0"] == pytest.approx(reference([v for _, v in rows], 0.5))
+    assert glob["q0"] == pytest.approx(textbook([v for _, v in rows], 0.5))
 
 
 def test_nulls_skipped_and_empty_global(spark):
