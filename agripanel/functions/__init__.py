@@ -1,6 +1,6 @@
 """Column expressions and distributed quantiles."""
 
-from agripanel.functions.quantiles import approx_quantiles, collect_row, exact_quantiles, quantiles
+from agripanel.functions.quantiles import approx_quantiles, exact_quantiles, quantiles
 from agripanel.functions.scalar import (
     abs_pct_error,
     decade_round,
@@ -17,7 +17,6 @@ from agripanel.functions.scalar import (
 __all__ = [
     "abs_pct_error",
     "approx_quantiles",
-    "collect_row",
     "decade_round",
     "exact_quantiles",
     "forecast_horizon",

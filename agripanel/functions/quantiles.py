@@ -218,11 +218,3 @@ def quantiles(
     if method == "approx":
         return approx_quantiles(df, col, probs, by, names, **kwargs)
     raise ValueError(f"unknown quantile method {method!r}")
-
-
-def collect_row(df: DataFrame) -> dict:
-    """The single row of a one-row statistics table as a dict (bounded driver transfer)."""
-    rows = df.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one statistics row, got {len(rows)}")
-    return rows[0].asDict()

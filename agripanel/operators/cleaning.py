@@ -111,10 +111,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     remaining values over the whole table, years rounded half to even.  Text is
     kept exactly as stored.
     """
-    distinct = _distinct_source_rows(raw).select(
-        "area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value")
-    )
-    return impute_mean(distinct, ["year", "value"]).select(*LONG_COLUMNS)
+    return impute_mean(_zeroed_projection(raw), ["year", "value"]).select(*LONG_COLUMNS)
 
 
 def impute_value_by_element(raw: DataFrame) -> DataFrame:
@@ -126,23 +123,20 @@ def impute_value_by_element(raw: DataFrame) -> DataFrame:
     return impute_mean(years_filled, ["value"], by=["element"]).select(*LONG_COLUMNS)
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """What the cleaning does, in one small table: per column of the long table, the
-    missing count in the distinct source rows before and after filling, plus the
-    number of repeated rows removed (same on every line).
+def _zeroed_projection(raw: DataFrame) -> DataFrame:
+    """Distinct source rows projected to the long columns, zeros made missing."""
+    return _distinct_source_rows(raw).select(
+        "area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value")
+    )
 
-    One aggregate over the distinct rows gives every figure: a column is still
-    missing after filling only where it has no value at all to take a mean from
-    (text columns are not filled).
-    """
-    distinct = _distinct_source_rows(raw)
-    zeroed = distinct.select("area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value"))
+
+def _report(zeroed: DataFrame, n_raw: DataFrame) -> DataFrame:
     filled_cols = {"year", "value"}
     agg = zeroed.agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(c).isNull()).alias(f"_miss_{c}") for c in LONG_COLUMNS],
         *[F.count(F.col(c)).alias(f"_have_{c}") for c in filled_cols],
-    ).crossJoin(raw.agg(F.count(F.lit(1)).alias("_raw")))
+    ).crossJoin(n_raw)
 
     def after(c: str):
         if c not in filled_cols:
@@ -166,6 +160,30 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """What the cleaning does, in one small table: per column of the long table, the
+    missing count in the distinct source rows before and after filling, plus the
+    number of repeated rows removed (same on every line).
+
+    One aggregate over the distinct rows gives every figure: a column is still
+    missing after filling only where it has no value at all to take a mean from
+    (text columns are not filled).
+    """
+    return _report(_zeroed_projection(raw), raw.agg(F.count(F.lit(1)).alias("_raw")))
+
+
+def clean_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The long table and its cleaning report from one dedupe.
+
+    The distinct rows, already narrowed to the five long-table columns, are
+    materialised once in the shared checkpoint folder; the report, the fill means
+    and the output all read that copy instead of repeating the dedupe shuffle.
+    """
+    zeroed = cut_lineage(_zeroed_projection(raw))
+    report = _report(zeroed, raw.agg(F.count(F.lit(1)).alias("_raw")))
+    return impute_mean(zeroed, ["year", "value"]).select(*LONG_COLUMNS), report
+
+
 def ordered_fill(
     df: DataFrame,
     cols: Sequence[str],

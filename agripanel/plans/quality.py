@@ -78,13 +78,13 @@ def clean_observations_to(spark: SparkSession, data_dir: str, out_path: str) ->
     """Clean the export into the long table, log what the cleaning did, write the
     long table as a headed CSV folder at ``out_path`` (replacing earlier output) and
     return the table as written."""
-    raw = common.raw(spark, data_dir)
-    for r in cleaning.cleaning_report(raw).collect():
+    long, report = cleaning.clean_with_report(common.raw(spark, data_dir))
+    for r in report.collect():
         log.info(
             "column %s: %d missing before filling, %d after; %d repeated rows removed",
             r["column"], r["missing_before"], r["missing_after"], r["repeats_removed"],
         )
-    write_csv(cleaning.clean_observations(raw), out_path)
+    write_csv(long, out_path)
     return read_csv(spark, out_path, LONG_SCHEMA)
 
 

@@ -89,6 +89,12 @@ def test_clean_observations_semantics(spark):
     assert sorted(r["area"] for r in long) == ["A", "A", "A", "A "]
     assert all(r["value"] == 10.0 for r in long)
     assert sorted(r["year"] for r in long) == [2000, 2000, 2000, 2001]
+    same, report = cleaning.clean_with_report(raw)
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, long))
+    rep = {r["column"]: r for r in report.collect()}
+    assert rep["value"]["missing_before"] == 2 and rep["value"]["missing_after"] == 0
+    assert rep["year"]["missing_before"] == 1 and rep["year"]["missing_after"] == 0
+    assert rep["area"]["missing_before"] == 0 and rep["area"]["repeats_removed"] == 1
 
 
 def test_fences_and_box_stats(spark):
