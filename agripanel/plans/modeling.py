@@ -36,8 +36,8 @@ def production_model(
     path = _model_path(spark, training, params)
     try:
         return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/metrics")
-    except Exception:  # not saved yet: fit, then keep it for scoring
-        log.info("fitting production model into %s", path)
+    except Exception as missing:  # not saved yet: fit, then keep it for scoring
+        log.info("no saved production model at %s (%s); fitting", path, str(missing).splitlines()[0])
     model, metrics = models.train_and_evaluate(training, params)
     model.write().overwrite().save(f"{path}/pipeline")
     metrics.write.mode("overwrite").parquet(f"{path}/metrics")
