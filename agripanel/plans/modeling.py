@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from agripanel.operators import models, scenarios
@@ -26,7 +25,7 @@ def _model_path(spark: SparkSession, training: DataFrame, params: models.ForestP
 
 def production_model(
     spark: SparkSession, training: DataFrame, params: models.ForestParams = models.ForestParams()
-) -> tuple[PipelineModel, DataFrame]:
+) -> tuple[models.ProductionForest, DataFrame]:
     """The fitted production pipeline for ``training`` and its hold-out metrics.
 
     Both are saved below the shared folder under the training table's content
@@ -35,11 +34,11 @@ def production_model(
     """
     path = _model_path(spark, training, params)
     try:
-        return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/metrics")
+        return models.ProductionForest.load(spark, f"{path}/forest"), spark.read.parquet(f"{path}/metrics")
     except Exception as missing:  # not saved yet: fit, then keep it for scoring
         log.info("no saved production model at %s (%s); fitting", path, str(missing).splitlines()[0])
     model, metrics = models.train_and_evaluate(training, params)
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.save(f"{path}/forest")
     metrics.write.mode("overwrite").parquet(f"{path}/metrics")
     return model, spark.read.parquet(f"{path}/metrics")
 

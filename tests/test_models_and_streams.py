@@ -9,7 +9,7 @@ from agripanel.operators import models, scenarios
 from agripanel.sources.observations import OBSERVATION_SCHEMA, REQUEST_SCHEMA
 from agripanel.streaming import ingest, running_totals, scoring, upsert
 
-SMALL_FOREST = models.ForestParams(trees=8, depth=6)
+SMALL_FOREST = models.ForestParams(trees=8, depth=6, batch=3)
 
 
 def training_rows(spark, n=400):
@@ -43,6 +43,18 @@ def test_forest_beats_the_mean_and_importances_sum_to_one(spark):
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, abs_tol=1e-9)
     top = max(imp, key=lambda r: r["importance"])["feature"]
     assert top in ("area_harvested", "yield")
+    assert [p.getNumTrees for p in model.parts] == [3, 3, 2]
+
+
+def test_saved_forest_predicts_the_same(spark, scratch):
+    training = training_rows(spark)
+    model, _ = models.train_and_evaluate(training, SMALL_FOREST)
+    model.save(scratch)
+    again = models.ProductionForest.load(spark, scratch)
+    rows = training.select(*models.FEATURE_SOURCES)
+    a = {tuple(r[:5]): r["prediction_log"] for r in models.predict_log(model, rows).collect()}
+    b = {tuple(r[:5]): r["prediction_log"] for r in models.predict_log(again, rows).collect()}
+    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-12) for k in a)
 
 
 def test_cross_validation_folds_partition_rows(spark):
