@@ -68,7 +68,9 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def _distinct_text(f: T.StructField) -> Column:
-    """A column's non-missing values as exact text (negative zero folded into zero)."""
+    """A column's non-missing values as exact text: one text per distinct value
+    (doubles in round-trip form with negative zero folded into zero, timestamps
+    to the microsecond)."""
     v = _present(f)
     if _floating(f.dataType):
         v = v + F.lit(0.0)
@@ -78,11 +80,11 @@ def _distinct_text(f: T.StructField) -> Column:
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """One quality line per column: type, present, missing, zero and distinct counts.
 
-    Present, missing and zero counts come from one wide aggregate.  Exact distinct
-    counts let Catalyst expand the rows once per column and count (column, value)
-    pairs in a distributed aggregate.  ``approximate=True`` instead feeds the
-    unpivoted ``(column, value)`` stream into one HyperLogLog sketch per column
-    (one pass, fixed memory per column).
+    Present, missing and zero counts come from one wide aggregate.  Distinct
+    counts come from the unpivoted ``(column, value-as-text)`` stream: exactly,
+    by counting its distinct pairs per column (one shuffle of the pairs after a
+    map-side dedupe), or with ``approximate=True`` by one HyperLogLog sketch per
+    column (one pass, fixed memory per column).
     """
     fields = df.schema.fields
     aggs = []
@@ -94,16 +96,15 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
             aggs.append(F.count_if(c == 0).alias(f"zeros__{f.name}"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"zeros__{f.name}"))
-        if not approximate:
-            aggs.append(F.count_distinct(_present(f)).alias(f"distinct__{f.name}"))
-    metrics = ["non_null", "missing", "zeros"] + ([] if approximate else ["distinct"])
-    prof = _unpivot(df.agg(*aggs), fields, metrics)
+    prof = _unpivot(df.agg(*aggs), fields, ["non_null", "missing", "zeros"])
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _distinct_text(f).alias("v")) for f in fields]))
+    ).where(F.col("v").isNotNull())
     if approximate:
-        pairs = df.select(
-            F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _distinct_text(f).alias("v")) for f in fields]))
-        )
-        sketch = pairs.groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("distinct"))
-        prof = prof.join(sketch, "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
+        counts = pairs.groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("distinct"))
+    else:
+        counts = pairs.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct"))
+    prof = prof.join(counts, "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
     name = "distinct_approx" if approximate else "distinct"
     return prof.select(
         "column",
