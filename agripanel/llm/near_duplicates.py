@@ -4,8 +4,9 @@ Documents with equal shingle sets count as one from the start.  Fast similarity
 gives each set a fixed number of coordinates: in every round all shingles are thrown into
 hashed bins, a bin keeps the least value of the first round that reached it, and the rounds stop once
 all bins are filled.  Coordinates in bands send similar sets to common buckets, and every link
-is confirmed on the full sets of both texts.  In a bucket all are first compared with one hub;
-only those that are still in different components after that are compared with each other.
+is confirmed on the full sets of both texts.  In a bucket all are first compared with one hub, then
+with another; only what is still in different components after that is compared with each other,
+unless single bits of much longer sketches rule a link out.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.llm.common import read_table, store, text_slices
 from agripanel.llm.components import connected_components
 from agripanel.llm.shingles import HASH_BITS, mix, owner, shingle_sets
 
-#: A pair of similarity 0.8 misses all bands with a chance below 2 in 10 million.
-BANDS, ROWS = 40, 5
+#: A pair of similarity 0.8 misses all bands with a chance of about 1 in 80 million.
+BANDS, ROWS = 60, 6
+#: Longer sketches give one bit for each coordinate.  At similarity 0.8 a tenth of the bits differ, and more than 275 with a chance of 1 in 10 million.
+FINE_COORDINATES, MOST_DIFFERENT = 2048, 275
+HUB_TURNS = 2
 SLICE = 2_000_000
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -73,16 +77,35 @@ def sketch_documents(docs: DataFrame, size: int, id_column: str, text_column: st
                 prints = np.zeros((2, len(texts)), np.uint64)
                 for k in range(2):
                     np.add.at(prints[k], text, mix(hashes + np.uint64((k + 1) << 50)))
-                found = band_keys(sketch(keys, len(texts), BANDS * ROWS), BANDS)
-                offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, BANDS, 0))]).astype(np.int32)
+                values = sketch(keys, len(texts), BANDS * ROWS)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[counts > 0].reshape(-1)))],
+                    [ids, pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), _lists(band_keys(values, BANDS))],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(run, SKETCHES)
 
 
+def fine_sketches(texts: DataFrame, size: int) -> DataFrame:
+    """(node, bits): one bit of each of ``FINE_COORDINATES`` sketch coordinates of each text, packed into 64-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for some in text_slices(batch.column(1), SLICE, most_rows=2_000):
+                values = sketch(shingle_sets(some, size), len(some), FINE_COORDINATES)
+                bits = np.packbits((mix(values) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(some)), _lists(bits)], names=["node", "bits"])
+                at += len(some)
+
+    return texts.select("node", "text").mapInArrow(run, "node long, bits array<long>")
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.reshape(-1)))
+
+
 def confirm_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts share at least ``percent`` of all their distinct shingles."""
 
@@ -125,31 +148,33 @@ def group_near_duplicates(
     Rows with the same id count as one document.
     """
     sketches = store(sketch_documents(docs, size, id_column, text_column), "sketches")
-    sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    sets = store(sets, "sets")
-    chosen = sketches.where("n_shingles > 0").join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    banded = chosen.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"))
-    hubs = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.min(F.struct("node", "n"))["n"].alias("hub_n")).where("hub < other")
-    buckets = store(banded.join(hubs.drop("other"), "bucket"), "buckets")
-
-    texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
-    texts = store(texts.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
-    close = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent  # else no link is possible
-    spokes = buckets.where((F.col("hub") != F.col("node")) & close(F.col("n"), F.col("hub_n"))).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = store(confirm_links(spokes.distinct(), texts, size, percent), "links")
-    components = store(connected_components(links), "components")
-
-    joined = buckets.where("node != hub").join(components, "node", "left").select(
-        "bucket", "node", "n", F.coalesce("component", "node").alias("component")
+    some = sketches.where("n_shingles > 0")
+    sets = store(some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "sets")
+    chosen = some.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    buckets = chosen.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"))
+    components = docs.sparkSession.createDataFrame([], "node long, component long")
+    texts = None
+    for turn in range(HUB_TURNS):
+        buckets = store(_with_hubs(buckets, components, turn), "buckets")
+        if texts is None:
+            candidates = buckets.select("node").distinct()
+            texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
+            texts = store(texts.join(candidates, "node", "left_semi").dropDuplicates(["node"]), "texts")
+        spokes = buckets.where((F.col("component") != F.col("hub.component")) & _close(F.col("n"), F.col("hub.n"), percent))
+        links = confirm_links(_pairs(F.col("hub.node"), F.col("node"), spokes), texts, size, percent)
+        components = store(connected_components(_stars(components).unionByName(links)), "components")
+
+    rest = store(_with_hubs(buckets, components, 0).drop("hub"), "buckets")
+    unsettled = texts.join(rest.select("node").distinct(), "node", "left_semi")
+    rest = rest.join(store(fine_sketches(unsettled, size), "fine_sketches"), "node")
+    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "bits")))
+    words = range(FINE_COORDINATES // 64)
+    different = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in words), F.lit(0))
+    apart = rest.join(other, "bucket").where(
+        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _close(F.col("n"), F.col("n_b"), percent) & (different <= MOST_DIFFERENT)
     )
-    # Buckets whose members all met in one component have nothing left to compare.
-    split = joined.groupBy("bucket").agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).where("lowest < highest")
-    rest = store(joined.join(split.select("bucket"), "bucket", "left_semi"), "buckets")
-    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")))
-    apart = rest.join(other, "bucket").where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & close(F.col("n"), F.col("n_b")))
-    further = confirm_links(apart.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct(), texts, size, percent)
-    stars = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
-    components = store(connected_components(stars.unionByName(further)), "components")
+    links = confirm_links(_pairs(F.col("node"), F.col("node_b"), apart), texts, size, percent)
+    components = store(connected_components(_stars(components).unionByName(links)), "components")
 
     labelled = sets.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return sketches.join(labelled, ["set_a", "set_b"], "left").select(
@@ -157,6 +182,32 @@ def group_near_duplicates(
     )
 
 
+def _close(n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of these sizes can have ``percent`` of their union in common."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
+def _pairs(one: Column, other: Column, rows: DataFrame) -> DataFrame:
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _stars(components: DataFrame) -> DataFrame:
+    return components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
+def _with_hubs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """The rows of buckets whose members are in several components, with their component and this turn's hub.
+
+    First the smallest id is the hub, which many buckets share; later turns draw one for each bucket.
+    """
+    rows = buckets.select("bucket", "node", "n").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rank = F.xxhash64("bucket", "node", F.lit(turn)) if turn else F.col("node")
+    hubs = rows.groupBy("bucket").agg(
+        F.min(F.struct(rank.alias("rank"), "node", "n", "component")).alias("hub"), F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    return rows.join(hubs.where("lowest < highest").select("bucket", "hub"), "bucket")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by four-word shingles, and whether it is the one to keep."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), size=4)
