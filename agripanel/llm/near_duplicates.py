@@ -166,12 +166,13 @@ def group_near_duplicates(
 
     rest = store(_with_hubs(buckets, components, 0).drop("hub"), "buckets")
     unsettled = texts.join(rest.select("node").distinct(), "node", "left_semi")
-    rest = rest.join(store(fine_sketches(unsettled, size), "fine_sketches"), "node")
-    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "bits")))
+    rest = rest.join(store(fine_sketches(unsettled, size), "fine_sketches"), "node").join(chosen.select(F.col("doc_id").alias("node"), "bands"), "node")
+    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "bits", "bands")))
     words = range(FINE_COORDINATES // 64)
     different = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in words), F.lit(0))
+    first_shared = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("bucket")  # a pair counts once, not in every bucket it shares
     apart = rest.join(other, "bucket").where(
-        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _close(F.col("n"), F.col("n_b"), percent) & (different <= MOST_DIFFERENT)
+        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _close(F.col("n"), F.col("n_b"), percent) & (different <= MOST_DIFFERENT) & first_shared
     )
     links = confirm_links(_pairs(F.col("node"), F.col("node_b"), apart), texts, size, percent)
     components = store(connected_components(_stars(components).unionByName(links)), "components")
