@@ -9,6 +9,7 @@ word beginnings that labelled documents show to be toxic.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -28,8 +29,8 @@ GAPS = r"[ .\-_*]"
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(
     rf"(?<![^\W_]){LETTER}({GAPS})(?:{LETTER}\1)+{LETTER}(?![^\W_])"  # letters apart
-    rf"|{LETTER}*[{SIGNS}]+{LETTER}+(?:[{SIGNS}]+{LETTER}+)*(?:[{SIGNS}](?![{SIGNS}]))?"  # signs for letters
-    rf"|{LETTER}*({LETTER})\2\2{LETTER}*"  # letters repeated
+    rf"|(?<!{LETTER}){LETTER}*[{SIGNS}]+{LETTER}+(?:[{SIGNS}]+{LETTER}+)*(?:[{SIGNS}](?![{SIGNS}]))?"  # signs for letters
+    rf"|(?<!{LETTER}){LETTER}*({LETTER})\2\2{LETTER}*"  # letters repeated
 )
 #: Lower-cased letters and bytes beyond ASCII; all else parts words.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
@@ -165,7 +166,7 @@ def clues_of(words: set[bytes]) -> set[bytes]:
     """The words themselves and their beginnings, which languages with endings need."""
     clues = set(words)
     for n in BEGINNINGS:
-        clues.update([word[:n] + b"*" for word in words if len(word) > n])
+        clues.update([word[:n] for word in words if len(word) > n])
     return clues
 
 
@@ -176,24 +177,32 @@ class ToxicityModel:
     letters: LetterModel
     clues: dict[bytes, tuple[int, int]]
     share: float
-    weights: np.ndarray
+    weights: list[float]
 
     STRONGEST = 3
 
-    def strengths(self, clues: set[bytes], label: int | None = None) -> np.ndarray:
+    def __post_init__(self):
+        """Keep the clues that speak for toxicity, with their log-odds; no others can be among the strongest."""
+        self.base = math.log(self.share / (1 - self.share))
+        odds = {clue: self.log_odds(*counts) for clue, counts in self.clues.items()}
+        self.odds = {clue: value for clue, value in odds.items() if value > self.base}
+
+    def log_odds(self, toxic: int, other: int) -> float:
+        p = (toxic + 4 * self.share) / (toxic + other + 4)
+        return math.log(p / (1 - p))
+
+    def strengths(self, clues: set[bytes], label: int | None = None) -> list[float]:
         """The log-odds of the strongest clues; with the document's own ``label`` it does not count for itself."""
-        found = []
-        for clue in self.clues.keys() & clues:
-            toxic, other = self.clues[clue]
-            if label is not None:
-                toxic, other = toxic - label, other - (1 - label)
-            p = (toxic + 4 * self.share) / (toxic + other + 4)
-            found.append(np.log(p / (1 - p)))
-        base = np.log(self.share / (1 - self.share))
-        return np.array(sorted([*found, *[base] * self.STRONGEST], reverse=True)[: self.STRONGEST])
+        found = self.odds.keys() & clues
+        if label is None:
+            odds = [self.odds[clue] for clue in found]
+        else:
+            odds = [self.log_odds(toxic - label, other - 1 + label) for toxic, other in map(self.clues.get, found)]
+        return sorted([*odds, *[self.base] * self.STRONGEST], reverse=True)[: self.STRONGEST]
 
     def score(self, clues: set[bytes]) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.strengths(clues) @ self.weights[1:] + self.weights[0], -30, 30))))
+        total = sum(w * x for w, x in zip(self.weights, [1.0, *self.strengths(clues)], strict=True))
+        return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
@@ -237,17 +246,17 @@ def learn_toxicity(
     counted = shown.join(often, "clue").groupBy("clue").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     telling = counted.orderBy(F.desc((F.col("toxic") + 1) / (F.col("n") + 10)), "clue").limit(most_clues).collect()
     clues = {bytes(clue): (toxic, n - toxic) for clue, toxic, n in telling}
-    model = ToxicityModel(letters, clues, sizes[1] / (sizes[0] + sizes[1]), np.zeros(ToxicityModel.STRONGEST + 1))
+    model = ToxicityModel(letters, clues, sizes[1] / (sizes[0] + sizes[1]), [0.0] * (ToxicityModel.STRONGEST + 1))
     given = sc.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.column(1).to_pylist()
             rows = [given.value.strengths(set(clues), label) for clues, label in zip(batch.column(0).to_pylist(), known, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([row.tolist() for row in rows], pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
     weighed = sample.mapInArrow(weigh, "x array<double>, label int").toArrow()
-    model.weights = fit_logistic(np.array(weighed["x"].to_pylist()), weighed["label"].to_numpy())
+    model.weights = fit_logistic(np.array(weighed["x"].to_pylist()), weighed["label"].to_numpy()).tolist()
     return model
 
 
