@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agripanel.llm.common import read_table
+from agripanel.llm.common import read_table, store
 
 SHARDS_PER_RACK, RACKS_PER_REGION = 5, 4
 NUMBERING_GROUPS = 256  # per shard, numbered apart so that no task orders a whole shard
@@ -79,6 +79,7 @@ def place_documents(
         F.crc32(text.cast("binary")).alias("text_crc32"), draws(F.col(id_column), [*weights, added_weight]).alias("grown_draws"),
     ).withColumn("shard_draws", F.slice("grown_draws", 1, len(weights)))
     placed = descend(descend(sized, "shard_draws", "shard"), "grown_draws", "grown_shard").drop("shard_draws", "grown_draws")
+    placed = store(placed, "shards")  # drawn once, though numbering reads it twice
     return number_rows(placed, "shard", "doc_id", "slot")
 
 
