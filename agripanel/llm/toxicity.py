@@ -43,7 +43,7 @@ BEGINNINGS = (4, 5, 6)
 
 def _runs(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(slot of each letter with the three before it in its word, slot of those three); spaces end a word."""
-    one, two, three = (np.concatenate([np.full(k, 32, np.uint8), letters[:-k]]) for k in (1, 2, 3))
+    one, two, three = (np.concatenate([np.full(k, 32, np.uint8), letters])[: len(letters)] for k in (1, 2, 3))
     two = np.where(one == 32, np.uint8(32), two)
     three = np.where(two == 32, np.uint8(32), three)
     before = three.astype(np.uint64) << np.uint64(16) | two.astype(np.uint64) << np.uint64(8) | one
