@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agripanel.operators import summaries, trends
+from agripanel.operators import reshape, summaries, trends
 from agripanel.plans import common
 
 
@@ -74,7 +74,9 @@ def year_by_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_by_area_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.year_matrix(common.long(spark, data_dir), "area")
+    """One row per area and one column per year: areas grow with the data and differ in letter case, years do neither."""
+    totals = summaries.yearly_production_by(common.long(spark, data_dir), "area")
+    return reshape.pivot_table(totals, "area", "year", "production")
 
 
 def yoy_production_change_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,32 @@ def test_scoring_stream_drops_retries(spark, scratch):
     got = scoring.read_scores(spark, f"{scratch}/out").collect()
     assert sorted(r["request_id"] for r in got) == [0, 1, 2, 3, 4]
     assert all(r["valid"] and r["predicted_production"] is not None for r in got)
+
+
+def test_upsert_replays_a_batch_that_stopped_while_publishing(spark, scratch):
+    """A bucket lost between removal and replacement comes back from the staged copy."""
+    from agripanel.streaming.upsert import LATEST_SCHEMA, merge_batch, read_latest
+
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    table, staging = f"{scratch}/table", f"{scratch}/staging"
+    # Made-up figures: each row fills the key columns with its own value and leaves the rest null.
+    keys = {"area_code", "area", "item_code", "item", "element_code", "element", "year", "released_at"}
+    make = lambda ids: spark.range(*ids).select(
+        *[(F.timestamp_seconds("id") if f.name == "released_at" else F.col("id").cast(f.dataType)).alias(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in LATEST_SCHEMA.fields]
+    )
+    merge_batch(make((0, 20)), 0, table, staging, buckets=2)
+    merge_batch(make((20, 30)), 1, table, staging, buckets=2)
+    bucket = next(s.getPath() for s in path(table).getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path(table)) if "=" in s.getPath().getName())
+    bucket.getFileSystem(spark._jsc.hadoopConfiguration()).delete(bucket, True)
+    merge_batch(make((20, 30)), 1, table, staging, buckets=2)
+    assert read_latest(spark, table).count() == 30
+
+
+def test_year_by_area_matrix_has_every_cell(spark, data_root):
+    from agripanel.plans import exploration
+
+    folder = f"{data_root}/sf0.001"
+    cells = {(r.area, r.year): r.production for r in exploration.yearly_production_by_area(spark, folder).collect() if r.production is not None}
+    found = {(r["area"], int(y)): v for r in exploration.year_by_area_matrix(spark, folder).collect() for y, v in r.asDict().items() if y != "area" and v is not None}
+    assert found.keys() == cells.keys()
+    assert all(abs(found[k] - v) <= 1e-9 * abs(v) for k, v in cells.items())
