@@ -9,6 +9,7 @@ from agripanel.functions.scalar import (
     is_test_row,
     log_target,
     restore_target,
+    row_digest,
     scale_units,
     split_hash,
     zero_to_null,
@@ -25,6 +26,7 @@ __all__ = [
     "log_target",
     "quantiles",
     "restore_target",
+    "row_digest",
     "scale_units",
     "split_hash",
     "zero_to_null",

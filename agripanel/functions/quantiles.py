@@ -15,11 +15,8 @@ avoids that in two passes:
 
 Every range is checked; if a sketch ever missed (it cannot by its guarantee, but
 the check is cheap) the affected groups are resolved again from their full range.
-Group sizes are counted first: when every group has at most
-``SINGLE_BUFFER_LIMIT`` values, one ``F.percentile`` aggregate is exact with a
-buffer of proven size, and the two-pass selection is skipped.  Where the caller
-knows each group is small (for example one area and item over the years),
-``bounded_groups=True`` skips the count as well.
+Where the caller knows that a group stays small at any volume (one area and item over
+the years), ``bounded_groups=True`` takes one ``F.percentile`` aggregate instead.
 """
 
 from __future__ import annotations
@@ -29,11 +26,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agripanel.session import cut_lineage
+
 DEFAULT_ACCURACY = 100_000
-SMALL_GROUP = 4096
-# Largest group whose values may share one aggregation buffer (F.percentile).
-SINGLE_BUFFER_LIMIT = 1_000_000
-BROADCAST_GROUP_LIMIT = 500_000
+SMALL_GROUP = 4096  # up to here the range is the whole group, as a sketch's ranks are too coarse
 
 
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
@@ -50,10 +46,9 @@ def _interpolate(n: Column, p: Column, v_lo: Column, v_hi: Column) -> Column:
     return F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
 
 
-def _resolve(base: DataFrame, brackets: DataFrame, by: list[str], broadcast: bool) -> DataFrame:
+def _resolve(base: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
     """Exact order statistics for each (group, probability) row of ``brackets``."""
-    side = F.broadcast(brackets) if broadcast else brackets
-    joined = base.join(side, by) if by else base.crossJoin(F.broadcast(brackets))
+    joined = base.join(brackets, by) if by else base.crossJoin(F.broadcast(brackets))
     v = F.col("_v")
     # Values below the bracket collapse into one null key that only carries a count.
     key = F.when(v >= F.col("_lo"), v)
@@ -84,9 +79,6 @@ def exact_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
     bounded_groups: bool = False,
     small_group: int = SMALL_GROUP,
-    known_groups: int | None = None,
-    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
-    max_group_size: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``col`` (nulls skipped) per group of ``by``.
 
@@ -95,57 +87,29 @@ def exact_quantiles(
     sorted values, repeats counted.  Without ``by`` the result is one row, with
     null quantiles when there are no values.  Groups without any value are absent.
 
-    Group sizes are counted first.  When no group exceeds ``single_buffer_limit``
-    values (or ``bounded_groups`` says so), one ``F.percentile`` aggregate is
-    exact and its per-group buffer is bounded by that limit; otherwise the
-    sketch-bracketed two-pass selection runs.  ``known_groups`` (an upper bound on
-    the group count, e.g. the number of unpivoted columns) lets the per-group
-    ranges be broadcast without counting the groups; ``max_group_size`` (an
-    upper bound on any group's size, e.g. the row count of a materialised input)
-    skips counting the group sizes.
+    ``df`` is read twice, so a caller writes an expensive one first.  The groups' ranges are
+    written too: their size is then known, and few groups are broadcast, so that a hot one is
+    not shuffled to a single task.
     """
     by = list(by)
     names = _names(probs, names)
     value = F.col(col) if isinstance(col, str) else col
     base = df.select(*by, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    def single_buffer() -> DataFrame:
+    if bounded_groups and by:
         out = base.groupBy(*by).agg(F.count("_v").alias("n"), F.percentile("_v", list(probs)).alias("_q"))
         return out.select(*by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
-    if bounded_groups and by:
-        return single_buffer()
-    if max_group_size is not None:
-        largest = max_group_size
-    else:
-        largest = base.groupBy(*by).agg(F.count("_v").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
-    if largest <= single_buffer_limit:
-        return single_buffer()
-    return _bracketed(base, probs, by, names, accuracy, small_group, known_groups)
-
-
-def _bracketed(
-    base: DataFrame,
-    probs: Sequence[float],
-    by: list[str],
-    names: list[str],
-    accuracy: int,
-    small_group: int,
-    known_groups: int | None,
-) -> DataFrame:
-    """The sketch-bracketed exact selection for groups too large for one buffer."""
     delta = 3.0 / accuracy
     sketch_probs: list[float] = []
     for p in probs:
         sketch_probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = base.groupBy(*by).agg(
+    stats = cut_lineage(base.groupBy(*by).agg(
         F.count("_v").alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", sketch_probs, accuracy).alias("_ap"),
-    ).cache()
-    groups = known_groups if known_groups is not None else (stats.count() if by else 1)
-    broadcast = groups * len(probs) <= BROADCAST_GROUP_LIMIT
+    ))
 
     small = F.col("_n") <= small_group
     brackets = stats.where(F.col("_n") > 0).select(
@@ -167,7 +131,7 @@ def _bracketed(
             )
         ),
     )
-    found = _resolve(base, brackets, by, broadcast).cache()
+    found = cut_lineage(_resolve(base, brackets, by))
     failed = F.col("_vl").isNull() | F.col("_vh").isNull()
     if found.where(failed).limit(1).count() > 0:
         retry = (
@@ -175,7 +139,7 @@ def _bracketed(
             .withColumn("_lo", F.col("_min"))
             .withColumn("_hi", F.col("_max"))
         )
-        found = found.where(~failed).unionByName(_resolve(base, retry, by, broadcast))
+        found = found.where(~failed).unionByName(_resolve(base, retry, by))
 
     qcol = _interpolate(F.col("_n"), F.col("_p"), F.col("_vl"), F.col("_vh"))
     wide = found.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, qcol)).alias(nm) for i, nm in enumerate(names)])

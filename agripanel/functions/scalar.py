@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The hold-out split used by every model: seed text and the share of rows held out.
 SPLIT_SEED = "42"
@@ -75,3 +78,21 @@ def split_hash(*parts: Column | str, seed: str = SPLIT_SEED) -> Column:
 def is_test_row(*parts: Column | str, seed: str = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> Column:
     """Seeded, order-independent hold-out flag: true for about ``test_percent`` % of keys."""
     return (split_hash(*parts, seed=seed) % 100) < test_percent
+
+
+def row_digest(fields: Iterable[T.StructField]) -> Column:
+    """SHA-256 of the values of these columns (32 bytes); equal rows, nulls included, have equal digests.
+
+    Timestamps count in microseconds, so the session's time zone changes nothing, and
+    negative zero equals zero.
+    """
+
+    def exact_text(f: T.StructField) -> Column:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        return c.cast("string")
+
+    return F.unhex(F.sha2(F.to_json(F.array(*map(exact_text, fields))), 256))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agripanel.functions.scalar import is_missing, zero_to_null
+from agripanel.functions.scalar import is_missing, row_digest, zero_to_null
 from agripanel.session import cut_lineage
 
 LONG_COLUMNS = ["area", "item", "element", "year", "value"]
@@ -47,13 +47,13 @@ def impute_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), roun
     """Fill nulls with the mean of the column's non-null values (per ``by`` group if given).
 
     Means are computed in one aggregate.  Without ``by`` the aggregate is a single
-    row and is broadcast; with ``by`` it is joined and adaptive execution
-    broadcasts it when it turns out small.  Integral columns keep their type,
+    row and is broadcast; with ``by`` it is written first, so that its size is known
+    and a small one is broadcast without shuffling ``df``.  Integral columns keep their type,
     taking the mean rounded half to even.
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     means = df.groupBy(*by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(means)) if not by else df.join(means, list(by), "left")
+    joined = df.crossJoin(F.broadcast(means)) if not by else df.join(cut_lineage(means), list(by), "left")
 
     def fill(c: str):
         m = F.col(f"_mean_{c}")
@@ -81,10 +81,11 @@ def mode_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls in text columns with the column's most frequent value (smallest on a tie)."""
+    """Fill nulls with the column's most frequent value (smallest on a tie)."""
     modes = mode_values(df, cols).select(*[F.col(c).alias(f"_mode_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(modes))
-    return joined.select(*[F.coalesce(F.col(c), F.col(f"_mode_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return joined.select(*[F.coalesce(F.col(c), F.col(f"_mode_{c}").cast(types[c])).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def drop_nulls(df: DataFrame) -> DataFrame:
@@ -98,8 +99,20 @@ def require_rows(df: DataFrame, what: str = "table") -> DataFrame:
     return df
 
 
-def _distinct_source_rows(raw: DataFrame) -> DataFrame:
-    return drop_duplicates(raw.drop("year_code"))
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """The long table's columns of each distinct source row, the year code not counting.
+
+    The other columns take part as a digest, so the shuffle carries no free text.  ``_nulls``
+    says which of them (in table order) are missing.
+    """
+    rest = _other_fields(raw)
+    nulls = F.array(*[F.col(f.name).isNull() for f in rest])
+    narrow = raw.select(*LONG_COLUMNS, row_digest(rest).alias("_digest"), nulls.alias("_nulls"))
+    return drop_duplicates(narrow).drop("_digest")
+
+
+def _other_fields(raw: DataFrame) -> list[T.StructField]:
+    return [f for f in raw.schema.fields if f.name not in (*LONG_COLUMNS, "year_code")]
 
 
 def clean_observations(raw: DataFrame) -> DataFrame:
@@ -116,74 +129,60 @@ def clean_observations(raw: DataFrame) -> DataFrame:
 
 def impute_value_by_element(raw: DataFrame) -> DataFrame:
     """As :func:`clean_observations`, but a missing value takes the mean of its own element."""
-    distinct = _distinct_source_rows(raw).select(
-        "area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value")
-    )
-    years_filled = impute_mean(distinct, ["year"])
+    years_filled = impute_mean(cut_lineage(_zeroed_projection(raw)), ["year"])
     return impute_mean(years_filled, ["value"], by=["element"]).select(*LONG_COLUMNS)
 
 
 def _zeroed_projection(raw: DataFrame) -> DataFrame:
-    """Distinct source rows projected to the long columns, zeros made missing."""
-    return _distinct_source_rows(raw).select(
-        "area", "item", "element", zero_to_null("year").alias("year"), zero_to_null("value").alias("value")
-    )
-
-
-def _report(zeroed: DataFrame, n_raw: DataFrame) -> DataFrame:
-    filled_cols = {"year", "value"}
-    agg = zeroed.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_miss_{c}") for c in LONG_COLUMNS],
-        *[F.count(F.col(c)).alias(f"_have_{c}") for c in filled_cols],
-    ).crossJoin(n_raw)
-
-    def after(c: str):
-        if c not in filled_cols:
-            return F.col(f"_miss_{c}")
-        return F.when(F.col(f"_have_{c}") > 0, F.lit(0)).otherwise(F.col(f"_miss_{c}"))
-
-    return agg.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col(f"_miss_{c}").cast("bigint").alias("missing_before"),
-                        after(c).cast("bigint").alias("missing_after"),
-                        (F.col("_raw") - F.col("_n")).cast("bigint").alias("repeats_removed"),
-                    )
-                    for c in LONG_COLUMNS
-                ]
-            )
-        )
-    )
+    """Distinct source rows with zeros made missing."""
+    return zero_to_null_columns(distinct_rows(raw), ["year", "value"])
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """What the cleaning does, in one small table: per column of the long table, the
-    missing count in the distinct source rows before and after filling, plus the
-    number of repeated rows removed (same on every line).
+def missing_report(missing: dict[str, Column], filled: Sequence[str], rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """One line per column: how often ``missing`` holds in ``rows`` before and after filling, and how
+    many repeats of ``raw`` are gone (the same on every line).
 
-    One aggregate over the distinct rows gives every figure: a column is still
-    missing after filling only where it has no value at all to take a mean from
-    (text columns are not filled).
+    A filled column is still missing only where it has no value at all to fill from.
     """
-    return _report(_zeroed_projection(raw), raw.agg(F.count(F.lit(1)).alias("_raw")))
+    counts = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(m).alias(f"_miss_{c}") for c, m in missing.items()])
+    both = counts.crossJoin(raw.agg(F.count(F.lit(1)).alias("_raw")))
+
+    def line(c: str) -> Column:
+        before = F.col(f"_miss_{c}")
+        after = F.when(before < F.col("_n"), F.lit(0)).otherwise(before) if c in filled else before
+        return F.struct(
+            F.lit(c).alias("column"), before.cast("bigint").alias("missing_before"), after.cast("bigint").alias("missing_after"),
+            (F.col("_raw") - F.col("_n")).cast("bigint").alias("repeats_removed"),
+        )
+
+    return both.select(F.inline(F.array(*map(line, missing))))
 
 
 def clean_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The long table and its cleaning report from one dedupe.
+    """The long table and its :func:`missing_report` over all columns but the year code, from one dedupe.
 
-    The distinct rows, already narrowed to the five long-table columns, are
-    materialised once in the shared checkpoint folder; the report, the fill means
-    and the output all read that copy instead of repeating the dedupe shuffle.
+    The distinct rows are written once; the report, the fill means and the output all
+    read that copy instead of repeating the dedupe shuffle.
     """
     zeroed = cut_lineage(_zeroed_projection(raw))
-    report = _report(zeroed, raw.agg(F.count(F.lit(1)).alias("_raw")))
+    missing = {c: F.col(c).isNull() for c in LONG_COLUMNS}
+    missing |= {f.name: F.col("_nulls")[i] for i, f in enumerate(_other_fields(raw))}
+    report = missing_report(missing, ["year", "value"], zeroed, raw)
     return impute_mean(zeroed, ["year", "value"]).select(*LONG_COLUMNS), report
 
 
+def fill_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All columns of the distinct source rows without gaps, and the :func:`missing_report`.
+
+    Zeros count as missing.  Numbers take their column's mean, all else its most frequent value.
+    """
+    rows = cut_lineage(zero_to_null_columns(drop_duplicates(raw.drop("year_code"))))
+    numbers = select_by_type(rows, "numeric").columns
+    others = [c for c in rows.columns if c not in numbers]
+    report = missing_report({c: F.col(c).isNull() for c in rows.columns}, rows.columns, rows, raw)
+    return impute_mode(impute_mean(rows, numbers), others), report
+
+
 def ordered_fill(
     df: DataFrame,
     cols: Sequence[str],

@@ -5,7 +5,7 @@ Ordered numbering (codes in text order, contiguous folds) needs a global order.
 range-partitioned and sorted, each row's position inside its partition comes
 from ``monotonically_increasing_id``, and each partition's offset from a
 running sum over the per-partition counts (one row per partition).  The sorted
-table is checkpointed first, so both passes see the same partitioning.
+table is written first, so both passes see the same partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agripanel.functions.quantiles import exact_quantiles
 from agripanel.functions.scalar import is_test_row
@@ -45,59 +44,34 @@ def global_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "
     )
 
 
-# Distinct-value counts up to this size are ranked in one task; larger ones use the
-# distributed ordered index.
-SINGLE_TASK_RANK_LIMIT = 1_000_000
+def code_lists(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> list[DataFrame]:
+    """For each text column ``(col, name)``: every distinct non-null value with its 0-based rank in code-point order.
+
+    Spark compares strings by their UTF-8 bytes, which orders them by code point.  All columns
+    share one pass over ``df`` and one distributed order; the ranks are written, so that joins know
+    the size of a list and broadcast a small one without shuffling the other side.
+    """
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])))
+    distinct = cut_lineage(values.where(F.col("_val").isNotNull()).distinct())
+    ranked = cut_lineage(global_row_index(distinct, ["_col", "_val"], "_at"))
+    first = dict(ranked.groupBy("_col").agg(F.min("_at")).collect())  # one row per column
+    return [
+        ranked.where(F.col("_col") == c).select(F.col("_val").alias(c), (F.col("_at") - first.get(c, 0)).cast("int").alias(n))
+        for c, n in zip(cols, names, strict=True)
+    ]
 
 
 def dense_codes(df: DataFrame, col: str, code: str | None = None) -> DataFrame:
-    """``(col, code)`` for each distinct non-null value: its 0-based rank in code-point order.
+    """The :func:`code_lists` of one column."""
+    return code_lists(df, [col], [code or f"encoded_{col}"])[0]
 
-    Spark compares strings by their UTF-8 bytes, which orders them by code point.
-    The distinct values are counted first: a code list of at most
-    ``SINGLE_TASK_RANK_LIMIT`` values is ranked by a window in one task, a larger
-    one by :func:`global_row_index`.
-    """
-    code = code or f"encoded_{col}"
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    if distinct.count() <= SINGLE_TASK_RANK_LIMIT:
-        ranked = distinct.withColumn("_code", F.row_number().over(Window.orderBy(col)) - 1)
-    else:
-        ranked = global_row_index(distinct, [col], "_code")
-    return ranked.select(col, F.col("_code").cast("int").alias(code))
-
-
-def add_codes(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None, replace: bool = False) -> DataFrame:
-    """Join the dense code of each column of ``cols`` (ranked over ``df``'s own values).
-
-    Text columns share one pass: their distinct ``(column, value)`` pairs are
-    collected once, counted per column, and ranked per column (in one task per
-    column when its code list is within ``SINGLE_TASK_RANK_LIMIT``).  The code
-    tables have one row per distinct value; adaptive execution broadcasts them
-    when they are small and shuffles otherwise.
-    """
-    cols = list(cols)
+
+def add_codes(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+    """Join the dense code of each text column of ``cols`` (ranked over ``df``'s own values)."""
     names = list(names) if names is not None else [f"encoded_{c}" for c in cols]
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    tables: dict[str, DataFrame] = {}
-    if len(cols) > 1 and all(isinstance(types[c], T.StringType) for c in cols):
-        pairs = (
-            df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])))
-            .where(F.col("_val").isNotNull())
-            .distinct()
-            .cache()
-        )
-        sizes = dict((r["_col"], r["count"]) for r in pairs.groupBy("_col").count().collect())
-        if max(sizes.values(), default=0) <= SINGLE_TASK_RANK_LIMIT:
-            ranked = pairs.withColumn("_code", F.row_number().over(Window.partitionBy("_col").orderBy("_val")) - 1)
-            for c, n in zip(cols, names, strict=True):
-                tables[c] = ranked.where(F.col("_col") == c).select(F.col("_val").alias(c), F.col("_code").cast("int").alias(n))
-    out = df
-    for c, n in zip(cols, names, strict=True):
-        out = out.join(tables[c] if c in tables else dense_codes(df, c, n), c, "left")
-        if replace:
-            out = out.drop(c).withColumnRenamed(n, c)
-    return out
+    for c, codes in zip(cols, code_lists(df, cols, names), strict=True):
+        df = df.join(codes, c, "left")
+    return df
 
 
 class UnseenLabel(ValueError):
@@ -119,7 +93,7 @@ def apply_encoding(df: DataFrame, codes: DataFrame, col: str, code: str | None =
 
 def encode_observations(long: DataFrame) -> DataFrame:
     """Area, item and element replaced by their dense codes; year and value unchanged."""
-    coded = add_codes(long, ["area", "item", "element"], ["_ca", "_ci", "_ce"])
+    coded = add_codes(cut_lineage(long), ["area", "item", "element"], ["_ca", "_ci", "_ce"])
     return coded.select(
         F.col("_ca").alias("area"), F.col("_ci").alias("item"), F.col("_ce").alias("element"), "year", "value"
     )
@@ -155,7 +129,7 @@ def robust_scaler_stats(train: DataFrame, cols: Sequence[str] = SCALED_FEATURES)
     The statistics are computed in one distributed pass over the unpivoted columns.
     """
     long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])))
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["c"], names=["q1", "med", "q3"], known_groups=len(cols)).collect()
+    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["c"], names=["q1", "med", "q3"]).collect()
     found = {r["c"]: r for r in qs}
     stats = {}
     for c in cols:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agripanel.functions.quantiles import quantiles
 from agripanel.functions.scalar import log_target
-from agripanel.operators.cleaning import require_rows
+from agripanel.operators.cleaning import drop_nulls, require_rows
 from agripanel.operators.features import add_codes
 from agripanel.operators.reshape import pair_measures, widen_measures
 from agripanel.session import cut_lineage
@@ -44,17 +44,10 @@ class Fence:
         return None if self.q1 is None else self.q3 + self.factor * self.iqr
 
 
-def fence_table(
-    df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None, max_rows: int | None = None
-) -> DataFrame:
-    """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values.
-
-    ``max_rows`` is an upper bound on the rows of ``df`` when already known."""
+def fence_table(df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None) -> DataFrame:
+    """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values."""
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])))
     kwargs = {"accuracy": accuracy} if accuracy else {}
-    if method == "exact":
-        kwargs["known_groups"] = len(cols)
-        kwargs["max_group_size"] = max_rows
     qs = quantiles(long, "v", [0.25, 0.75], by=["measure"], names=["q1", "q3"], method=method, **kwargs)
     iqr = F.col("q3") - F.col("q1")
     return qs.select(
@@ -67,10 +60,8 @@ def fence_table(
     )
 
 
-def compute_fences(
-    df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None, max_rows: int | None = None
-) -> dict[str, Fence]:
-    rows = {r["measure"]: r for r in fence_table(df, cols, method, accuracy, max_rows).collect()}
+def compute_fences(df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None) -> dict[str, Fence]:
+    rows = {r["measure"]: r for r in fence_table(df, cols, method, accuracy).collect()}
     return {c: Fence(c, rows[c]["q1"] if c in rows else None, rows[c]["q3"] if c in rows else None) for c in cols}
 
 
@@ -91,10 +82,10 @@ def within(col: str, fence: Fence):
 
 def flag_yield_production_outliers(long: DataFrame, method: str = "exact") -> DataFrame:
     """PAIR: yield and production per item, area and year, each flagged against the
-    whole table's 1.5-IQR fences.  The joined table is checkpointed because the
+    whole table's 1.5-IQR fences.  The joined table is written once because the
     fences and the flags both read it."""
     pair = cut_lineage(pair_measures(long))
-    fences = compute_fences(pair, ["yield", "production"], method, max_rows=pair.count())
+    fences = compute_fences(pair, ["yield", "production"], method)
     return pair.withColumns(
         {"yield_outlier": outside("yield", fences["yield"]), "production_outlier": outside("production", fences["production"])}
     )
@@ -137,28 +128,24 @@ def trim_sequential(
     """
     cond = F.lit(True)
     steps: list[TrimStep] = []
-    # Survivors never outnumber the materialised input, so one count bounds every step.
-    n_rows = wide.count() if method == "exact" else None
     for i, c in enumerate(cols, start=1):
         survivors = wide.where(cond)
-        fence = compute_fences(survivors, [c], method, accuracy, n_rows)[c]
+        fence = compute_fences(survivors, [c], method, accuracy)[c]
         cond = cond & within(c, fence)
         n = wide.where(cond).count() if count_rows else None
         steps.append(TrimStep(i, c, fence.lower, fence.upper, n))
     return wide.where(cond), steps
 
 
+def trimmed_table(long: DataFrame, method: str = "exact", accuracy: int | None = None) -> DataFrame:
+    """The wide table trimmed measure by measure, with ``production_log``.  Raises on an empty result."""
+    trimmed, _ = trim_sequential(cut_lineage(widen_measures(long)), TRIM_ORDER, method, accuracy)
+    return require_rows(drop_nulls(trimmed.withColumn("production_log", log_target("production"))), "training table")
+
+
 def training_table(long: DataFrame, method: str = "exact", accuracy: int | None = None) -> DataFrame:
-    """TRAINING: the wide table trimmed measure by measure, with ``production_log`` and
-    the dense codes of area and item over the trimmed table.  Raises on an empty result."""
-    wide = cut_lineage(widen_measures(long))
-    trimmed, _ = trim_sequential(wide, TRIM_ORDER, method, accuracy)
-    logged = trimmed.withColumn("production_log", log_target("production")).where(F.col("production_log").isNotNull())
-    # Materialise before coding so the codes and the rows see the same table.
-    logged = cut_lineage(logged)
-    require_rows(logged, "training table")
-    coded = add_codes(logged, ["area", "item"])
-    return coded.select(
+    """TRAINING: :func:`trimmed_table` with the dense codes of area and item over its rows."""
+    return add_codes(trimmed_table(long, method, accuracy), ["area", "item"]).select(
         "area", "item", "year", "area_harvested", "yield", "production", "production_log", "encoded_area", "encoded_item"
     )
 

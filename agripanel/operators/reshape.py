@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agripanel.session import cut_lineage
+
 PANEL_KEY = ["area", "item", "year"]
 # Measure names as exported, and the column each becomes in the wide table.
 MEASURES = {"Area harvested": "area_harvested", "Yield": "yield", "Production": "production"}
 
-# Distinct pivot values above this count are refused: one output column per value.
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def filter_element(long: DataFrame, element: str) -> DataFrame:
     """Rows of one measure, matched exactly (``Yield`` covers both of its units)."""
@@ -57,19 +56,14 @@ def pair_measures(long: DataFrame) -> DataFrame:
     return y.join(p, ["item", "area", "year"], "inner").select("item", "area", "year", "yield", "production")
 
 
-def pivot_values(df: DataFrame, col: str) -> list:
-    """Sorted distinct values of a pivot column, refusing more than ``MAX_PIVOT_COLUMNS``."""
-    vals = df.select(col).distinct().orderBy(col).limit(MAX_PIVOT_COLUMNS + 1).collect()
-    if len(vals) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{col} has more than {MAX_PIVOT_COLUMNS} values; too many columns to pivot")
-    return [r[0] for r in vals]
-
-
 def pivot_table(df: DataFrame, row: str, col: str, value: str, values: Sequence | None = None) -> DataFrame:
     """``row`` by ``col`` matrix of summed ``value``; cells without rows are null.
 
     Pass ``values`` to fix the output columns; otherwise the sorted distinct values
-    of ``col`` are used.
+    of ``col`` are used, and ``df`` is written first because it is read twice.  Choose a ``col``
+    with few values: each becomes a column.
     """
-    values = list(values) if values is not None else pivot_values(df, col)
-    return df.groupBy(row).pivot(col, values).agg(F.sum(value)).orderBy(row)
+    if values is None:
+        df = cut_lineage(df)
+        values = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+    return df.groupBy(row).pivot(col, list(values)).agg(F.sum(value)).orderBy(row)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from agripanel.functions.quantiles import quantiles
 from agripanel.functions.scalar import forecast_horizon, scale_units
-from agripanel.operators.reshape import filter_element, pivot_table
+from agripanel.operators.reshape import filter_element, pivot_table, slice_rows
 
 
 def row_counts(long: DataFrame, key: str) -> DataFrame:
@@ -112,8 +112,7 @@ def year_matrix(long: DataFrame, key: str, values: Sequence | None = None) -> Da
 
 
 def production_by_area(training: DataFrame, item: str | None = None) -> DataFrame:
-    df = training if item is None else training.where(F.col("item") == F.lit(item))
-    return df.groupBy("area").agg(F.sum("production").alias("production"))
+    return slice_rows(training, item=item).groupBy("area").agg(F.sum("production").alias("production"))
 
 
 def top_producers(training: DataFrame, k: int = 15, item: str | None = None) -> DataFrame:
@@ -187,4 +186,4 @@ def scenario_defaults(training: DataFrame) -> DataFrame:
 
 
 def area_scatter_points(training: DataFrame, area: str) -> DataFrame:
-    return training.where(F.col("area") == F.lit(area)).select("item", "year", "area_harvested", "production")
+    return slice_rows(training, area=area).select("item", "year", "area_harvested", "production")

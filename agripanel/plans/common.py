@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agripanel.operators.cleaning import clean_observations
-from agripanel.operators.outliers import flag_yield_production_outliers, training_table
+from agripanel.operators.cleaning import clean_observations, distinct_rows
+from agripanel.operators.outliers import flag_yield_production_outliers, training_table, trimmed_table
 from agripanel.sources.observations import load_raw_observations, read_observations, read_requests
 
 
@@ -24,11 +24,21 @@ def long(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_observations(raw(spark, data_dir))
 
 
+def recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of LONG for jobs that only count them, so nothing is filled."""
+    return distinct_rows(raw(spark, data_dir))
+
+
 def pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """PAIR: yield and production per item, area and year with whole-table outlier flags."""
     return flag_yield_production_outliers(long(spark, data_dir))
 
 
+def trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trimmed wide table with log target, without codes."""
+    return trimmed_table(long(spark, data_dir))
+
+
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
     """TRAINING: the trimmed wide table with log target and codes."""
     return training_table(long(spark, data_dir))

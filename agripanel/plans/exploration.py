@@ -10,11 +10,11 @@ from agripanel.plans import common
 
 
 def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.row_counts(common.long(spark, data_dir), "item")
+    return summaries.row_counts(common.recorded(spark, data_dir), "item")
 
 
 def area_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.row_counts(common.long(spark, data_dir), "area")
+    return summaries.row_counts(common.recorded(spark, data_dir), "area")
 
 
 def item_frequency_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from agripanel.operators import outliers
 from agripanel.operators.reshape import pair_measures, widen_measures as widen
 from agripanel.plans import common
-from agripanel.session import cut_lineage, work_path
+from agripanel.session import cut_lineage, export_path
 from agripanel.sources.csv_io import read_csv, write_csv
 
 TRAINING_SCHEMA = T.StructType(
@@ -78,12 +78,12 @@ def yield_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_box_stats_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.box_stats(cut_lineage(common.training(spark, data_dir)), ["item"], "production")
+    return outliers.box_stats(common.trimmed(spark, data_dir), ["item"], "production")
 
 
 def production_box_stats_by_area_item(spark: SparkSession, data_dir: str) -> DataFrame:
     # One area and item hold at most one row per year and revision: bounded groups.
-    return outliers.box_stats(common.training(spark, data_dir), ["area", "item"], "production", bounded_groups=True)
+    return outliers.box_stats(common.trimmed(spark, data_dir), ["area", "item"], "production", bounded_groups=True)
 
 
 def widen_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def build_training_table_to(spark: SparkSession, data_dir: str, out_path: str) -
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_training_table_to(spark, data_dir, work_path(spark, "exports", "training_table"))
+    return build_training_table_to(spark, data_dir, export_path(spark, "training_table", data_dir))
 
 
 def approx_trim_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from agripanel.operators import cleaning, profiling
 from agripanel.operators.features import encode_observations as encode_long
 from agripanel.plans import common
-from agripanel.session import work_path
+from agripanel.session import export_path
 from agripanel.sources.csv_io import read_csv, write_csv
 from agripanel.sources.observations import LONG_SCHEMA, OBSERVATION_SCHEMA, load_and_report
 
@@ -90,19 +90,19 @@ def clean_observations_to(spark: SparkSession, data_dir: str, out_path: str) ->
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`clean_observations_to` writing below the shared folder."""
-    return clean_observations_to(spark, data_dir, work_path(spark, "exports", "long_table"))
+    return clean_observations_to(spark, data_dir, export_path(spark, "long_table", data_dir))
 
 
 def export_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the long table as CSV and read it back with an explicit schema."""
-    path = work_path(spark, "exports", "long_table_roundtrip")
+    path = export_path(spark, "long_table_roundtrip", data_dir)
     write_csv(common.long(spark, data_dir), path)
     return read_csv(spark, path, LONG_SCHEMA)
 
 
 def encode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in place of text in the long table, written as a headed CSV folder."""
-    path = work_path(spark, "exports", "encoded_long_table")
+    path = export_path(spark, "encoded_long_table", data_dir)
     write_csv(encode_long(common.long(spark, data_dir)), path)
     return read_csv(spark, path, ENCODED_SCHEMA)
 

@@ -11,15 +11,15 @@ from agripanel.session import cut_lineage
 
 
 def top_producers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_producers(common.training(spark, data_dir), 15)
+    return summaries.top_producers(common.trimmed(spark, data_dir), 15)
 
 
 def top_producers_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_producers_by_item(common.training(spark, data_dir), 15)
+    return summaries.top_producers_by_item(common.trimmed(spark, data_dir), 15)
 
 
 def production_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.production_by_area(common.training(spark, data_dir))
+    return summaries.production_by_area(common.trimmed(spark, data_dir))
 
 
 def scorable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,23 +27,23 @@ def scorable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.items_by_area(common.training(spark, data_dir))
+    return summaries.items_by_area(common.trimmed(spark, data_dir))
 
 
 def training_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.year_range(common.training(spark, data_dir))
+    return summaries.year_range(common.trimmed(spark, data_dir))
 
 
 def median_area_harvested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.median_area_harvested(common.training(spark, data_dir))
+    return summaries.median_area_harvested(common.trimmed(spark, data_dir))
 
 
 def median_yield_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.median_yield_by_item(common.training(spark, data_dir))
+    return summaries.median_yield_by_item(common.trimmed(spark, data_dir))
 
 
 def approx_median_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = cut_lineage(common.training(spark, data_dir))
+    training = common.trimmed(spark, data_dir)
     area = summaries.median_area_harvested(training, method="approx")
     yld = summaries.median_yield_by_item(training, method="approx")
     return area.join(yld, "item", "left").select(
@@ -59,26 +59,23 @@ def scenario_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_scatter_points_for(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
-    return summaries.area_scatter_points(common.training(spark, data_dir), area)
+    return summaries.area_scatter_points(common.trimmed(spark, data_dir), area)
 
 
 def area_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter points of the area a selection starts from: the first scorable area."""
-    training = cut_lineage(common.training(spark, data_dir))
-    first = training.where(F.col("encoded_area") == 0).select("area").limit(1).collect()
-    if not first:
-        return summaries.area_scatter_points(training.limit(0), "")
-    return summaries.area_scatter_points(training, first[0]["area"])
+    rows = common.trimmed(spark, data_dir)
+    return summaries.area_scatter_points(rows, rows.agg(F.min("area")).collect()[0][0])
 
 
 def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.split_rows(common.training(spark, data_dir)).select(
+    return features.split_rows(common.trimmed(spark, data_dir)).select(
         "area", "item", "year", "area_harvested", "yield", "production", "is_test"
     )
 
 
 def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = cut_lineage(features.split_rows(common.training(spark, data_dir)))
+    split = features.split_rows(common.trimmed(spark, data_dir))
     stats = features.robust_scaler_stats(split.where(~F.col("is_test")))
     return features.apply_robust_scaling(split, stats).select(
         "area", "item", "year", "is_test", "year_scaled", "area_harvested_scaled", "yield_scaled"
@@ -86,7 +83,7 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.assign_folds(common.training(spark, data_dir), 5).select(
+    return features.assign_folds(common.trimmed(spark, data_dir), 5).select(
         "area", "item", "year", "area_harvested", "yield", "production", "fold"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,22 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded table.
+    """Write ``df`` as Parquet below the shared folder and return the written table.
 
-    Used where a table is read several times by later jobs (for example by the
-    sequential outlier trim), so recomputation and executor loss do not replay
-    the upstream joins.
+    Used where a table is read several times by later steps (for example by the
+    sequential outlier trim).  Each later read takes only the columns it needs and
+    filters while scanning, the planner knows the table's size, and a lost executor
+    costs a re-read instead of the upstream joins.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def export_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the export ``name`` of one source folder lies; other sources have folders of their own."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, "exports", name, source)
 
 
 def build_session(app_name: str = "agripanel", master: str | None = None) -> SparkSession:

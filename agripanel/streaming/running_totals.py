@@ -14,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agripanel.functions.scalar import row_digest
 from agripanel.sources.observations import OBSERVATION_SCHEMA
-from agripanel.streaming.ingest import ROW_DIGEST, observation_stream, row_digest
+from agripanel.streaming.ingest import ROW_DIGEST, keep_state_on_disk, observation_stream
 
 
 def yearly_production_stream(stream: DataFrame) -> DataFrame:
     rows = stream.where((F.col("element") == "Production") & F.col("value").isNotNull())
-    distinct = rows.withColumn(ROW_DIGEST, row_digest(OBSERVATION_SCHEMA.fieldNames())).dropDuplicates([ROW_DIGEST])
+    distinct = rows.withColumn(ROW_DIGEST, row_digest(OBSERVATION_SCHEMA)).dropDuplicates([ROW_DIGEST])
     return distinct.groupBy("year").agg(F.sum("value").alias("production"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def run_yearly_production(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Update the per-year totals with every export file present now, then stop."""
+    keep_state_on_disk(spark)
     totals = yearly_production_stream(observation_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from agripanel.operators import models, scenarios
@@ -120,6 +122,16 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q").count() == 1
 
 
+@pytest.mark.parametrize("change", ["missing", "retyped"])
+def test_ingest_refuses_a_file_of_another_schema(spark, scratch, change):
+    rows = spark.createDataFrame([observation(1)], OBSERVATION_SCHEMA)
+    other = rows.drop("value") if change == "missing" else rows.withColumn("value", F.col("value").cast("string"))
+    rows.write.parquet(f"{scratch}/landing")
+    other.write.mode("append").parquet(f"{scratch}/landing")
+    with pytest.raises(StreamingQueryException, match="does not match its declared schema"):
+        ingest.run_ingest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/q", f"{scratch}/c")
+
+
 def test_upsert_keeps_latest_release_and_is_idempotent(spark, scratch):
     base = dt.datetime(2020, 1, 1)
     old = observation(0, value=5.0, released=base)

@@ -27,7 +27,7 @@ def test_matches_linear_interpolation(spark, groups):
     rows = [(g, v) for g, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "g string, v double")
     # small_group=0 and a coarse sketch force the bracketing path even on tiny groups.
-    for kwargs in ({"small_group": 0, "accuracy": 10, "single_buffer_limit": 0}, {"single_buffer_limit": 0}, {}):
+    for kwargs in ({"small_group": 0, "accuracy": 10}, {}, {"bounded_groups": True}):
         out = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, by=["g"], **kwargs).collect()}
         for g, vs in groups.items():
             assert out[g]["n"] == len(vs)
@@ -39,22 +39,21 @@ def test_hot_group_and_global(spark):
     # One group holds most rows, with many repeated values.
     rows = [("hot", float(i % 97)) for i in range(20000)] + [("cold", float(i)) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    out = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], by=["g"], small_group=100, accuracy=1000, single_buffer_limit=0).collect()}
+    out = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], by=["g"], small_group=100, accuracy=1000).collect()}
     hot = [float(i % 97) for i in range(20000)]
     for i, p in enumerate([0.1, 0.5, 0.9]):
         assert out["hot"][f"q{i}"] == pytest.approx(textbook(hot, p))
         assert out["cold"][f"q{i}"] == pytest.approx(textbook(list(map(float, range(7))), p))
-    glob = exact_quantiles(df, "v", [0.5], small_group=100, accuracy=1000, single_buffer_limit=0).collect()[0]
+    glob = exact_quantiles(df, "v", [0.5], small_group=100, accuracy=1000).collect()[0]
     assert glob["q0"] == pytest.approx(textbook([v for _, v in rows], 0.5))
 
 
 def test_nulls_skipped_and_empty_global(spark):
     df = spark.createDataFrame([(None,), (1.0,), (3.0,)], "v double")
-    for limit in (0, 10):
-        r = exact_quantiles(df, "v", [0.5], single_buffer_limit=limit).collect()[0]
-        assert (r["n"], r["q0"]) == (2, 2.0)
-        empty = exact_quantiles(df.where(F.lit(False)), "v", [0.5], single_buffer_limit=limit).collect()
-        assert len(empty) == 1 and empty[0]["n"] == 0 and empty[0]["q0"] is None
+    r = exact_quantiles(df, "v", [0.5]).collect()[0]
+    assert (r["n"], r["q0"]) == (2, 2.0)
+    empty = exact_quantiles(df.where(F.lit(False)), "v", [0.5]).collect()
+    assert len(empty) == 1 and empty[0]["n"] == 0 and empty[0]["q0"] is None
 
 
 def test_approx_rank_error_bound(spark):
