@@ -52,6 +52,11 @@ def train_production_model(spark: SparkSession, data_dir: str, params: models.Fo
 
 
 def cross_validate_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_fold_metrics(spark, data_dir).select("fold", "n_rows", "r2")
+
+
+def training_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's log-scale r2 and its errors in tons, from models fitted on the other folds."""
     return models.cross_validate(cut_lineage(common.training(spark, data_dir)), 5)
 
 
@@ -67,6 +72,12 @@ def complete_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed.select(*scenarios.COMPLETED_COLUMNS)
 
 
+def request_validation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that each invalid request failed, one row for each."""
+    training = cut_lineage(common.training(spark, data_dir))
+    return scenarios.failed_checks(scenarios.complete_requests(common.requests(spark, data_dir), training))
+
+
 def predict_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     training = cut_lineage(common.training(spark, data_dir))
     model, _ = production_model(spark, training)
@@ -99,7 +110,7 @@ def linear_baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
-COMPLETE_SCENARIO_REQUESTS_SQL = "WITH " + common.TRAINING_TABLE_SQL + """,
+COMPLETED_REQUESTS_SQL = "WITH " + common.TRAINING_TABLE_SQL + """,
 req AS (SELECT DISTINCT ON (request_id) * FROM forecast_requests ORDER BY request_id),
 ma AS (SELECT area, item, quantile_cont(area_harvested, 0.5) AS m FROM training GROUP BY area, item),
 my AS (SELECT item, quantile_cont(yield, 0.5) AS m FROM training GROUP BY item),
@@ -111,9 +122,20 @@ c AS (
          ma.m IS NOT NULL AS known_pair, yr.first_year,
          CASE WHEN yr.d > yr.last_year THEN yr.d WHEN r.future THEN yr.d + 10 ELSE yr.last_year END AS horizon
   FROM req r LEFT JOIN ma ON r.area = ma.area AND r.item = ma.item LEFT JOIN my ON r.item = my.item CROSS JOIN yr)
+"""
+COMPLETE_SCENARIO_REQUESTS_SQL = COMPLETED_REQUESTS_SQL + """
 SELECT request_id, area, item, year, area_harvested, yield, future,
        coalesce(area IS NOT NULL AND item IS NOT NULL AND known_pair AND year BETWEEN first_year AND horizon
                 AND area_harvested >= 0 AND yield >= 0, false) AS valid
 FROM c"""
 
-EQUIVALENT_SQL = {"complete_scenario_requests": COMPLETE_SCENARIO_REQUESTS_SQL}
+REQUEST_VALIDATION_REASONS_SQL = COMPLETED_REQUESTS_SQL + """
+SELECT request_id, 'unknown_pair' AS reason FROM c WHERE area IS NULL OR item IS NULL OR NOT known_pair
+UNION ALL SELECT request_id, 'year_outside_range' FROM c WHERE year NOT BETWEEN first_year AND horizon
+UNION ALL SELECT request_id, 'negative_measure' FROM c WHERE area_harvested < 0 OR yield < 0
+UNION ALL SELECT request_id, 'missing_measure' FROM c WHERE area_harvested IS NULL OR yield IS NULL"""
+
+EQUIVALENT_SQL = {
+    "complete_scenario_requests": COMPLETE_SCENARIO_REQUESTS_SQL,
+    "request_validation_reasons": REQUEST_VALIDATION_REASONS_SQL,
+}

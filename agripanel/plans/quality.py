@@ -74,16 +74,27 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicates(common.raw_as_stored(spark, data_dir))
 
 
+def _log_report(report: DataFrame) -> None:
+    for r in report.collect():  # one row per column
+        log.info(
+            "column %s: %d missing before filling, %d after; %d repeated rows removed",
+            r["column"], r["missing_before"], r["missing_after"], r["repeats_removed"],
+        )
+
+
+def fill_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole export without repeats and gaps: means for numbers, most frequent values for the rest."""
+    filled, report = cleaning.fill_with_report(common.raw(spark, data_dir))
+    _log_report(report)
+    return filled
+
+
 def clean_observations_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Clean the export into the long table, log what the cleaning did, write the
     long table as a headed CSV folder at ``out_path`` (replacing earlier output) and
     return the table as written."""
     long, report = cleaning.clean_with_report(common.raw(spark, data_dir))
-    for r in report.collect():
-        log.info(
-            "column %s: %d missing before filling, %d after; %d repeated rows removed",
-            r["column"], r["missing_before"], r["missing_after"], r["repeats_removed"],
-        )
+    _log_report(report)
     write_csv(long, out_path)
     return read_csv(spark, out_path, LONG_SCHEMA)
 
@@ -183,8 +194,20 @@ SELECT area_code, item_code, element_code, year, released_at,
                     ORDER BY year, released_at, v ASC NULLS LAST ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
          AS value, filled
 FROM s"""
+_FILLED_NUMBERS = ["area_code", "element_code", "year", "value"]
+FILL_RAW_OBSERVATIONS_SQL = "WITH " + common.LONG_TABLE_SQL + ", z AS (SELECT * REPLACE (" + ", ".join(
+    f"nullif({c}, 0) AS {c}" for c in _FILLED_NUMBERS
+) + ") FROM distinct_rows) SELECT " + ", ".join(
+    f"coalesce({c}, (SELECT " + (
+        "avg(value) FROM z" if c == "value"
+        else f"CAST(round_even(avg({c}), 0) AS BIGINT) FROM z" if c in _FILLED_NUMBERS
+        else f"{c} FROM z WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1"
+    ) + f")) AS {c}"
+    for c in _COLUMNS if c != "year_code"
+) + " FROM z"
 
 EQUIVALENT_SQL = {
+    "fill_raw_observations": FILL_RAW_OBSERVATIONS_SQL,
     "table_shape": TABLE_SHAPE_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "null_counts": NULL_COUNTS_SQL,

@@ -4,7 +4,7 @@ Each statement is DuckDB SQL over the source tables registered as views under
 their own names; it lives beside its job in the plans modules.
 """
 
-from agripanel.plans import exploration, modeling, outlier_jobs, quality, training_views
+from agripanel.plans import exploration, modeling, outlier_jobs, quality, reports, training_views
 
 EQUIVALENT_SQL: dict[str, str] = {
     **quality.EQUIVALENT_SQL,
@@ -12,4 +12,5 @@ EQUIVALENT_SQL: dict[str, str] = {
     **outlier_jobs.EQUIVALENT_SQL,
     **training_views.EQUIVALENT_SQL,
     **modeling.EQUIVALENT_SQL,
+    **reports.EQUIVALENT_SQL,
 }
