@@ -133,7 +133,7 @@ def exact_quantiles(
     )
     found = cut_lineage(_resolve(base, brackets, by))
     failed = F.col("_vl").isNull() | F.col("_vh").isNull()
-    if found.where(failed).limit(1).count() > 0:
+    if not found.where(failed).isEmpty():
         retry = (
             brackets.join(found.where(failed).select(*by, "_i"), [*by, "_i"])
             .withColumn("_lo", F.col("_min"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agripanel.functions.scalar import is_missing, row_digest, zero_to_null
+from agripanel.functions.scalar import is_missing, zero_to_null
 from agripanel.session import cut_lineage
 
 LONG_COLUMNS = ["area", "item", "element", "year", "value"]
@@ -102,13 +102,14 @@ def require_rows(df: DataFrame, what: str = "table") -> DataFrame:
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """The long table's columns of each distinct source row, the year code not counting.
 
-    The other columns take part as a digest, so the shuffle carries no free text.  ``_nulls``
-    says which of them (in table order) are missing.
+    The other columns take part as 128 bits of hashes, compared only between rows that agree in
+    all long-table columns, so the shuffle carries no free text.  ``_nulls`` says which of them (in
+    table order) are missing, which the hashes skip.
     """
     rest = _other_fields(raw)
     nulls = F.array(*[F.col(f.name).isNull() for f in rest])
-    narrow = raw.select(*LONG_COLUMNS, row_digest(rest).alias("_digest"), nulls.alias("_nulls"))
-    return drop_duplicates(narrow).drop("_digest")
+    hashes = [F.xxhash64(F.lit(i), *[F.col(f.name) for f in rest]).alias(f"_hash_{i}") for i in range(2)]
+    return drop_duplicates(raw.select(*LONG_COLUMNS, *hashes, nulls.alias("_nulls"))).drop("_hash_0", "_hash_1")
 
 
 def _other_fields(raw: DataFrame) -> list[T.StructField]:
