@@ -64,6 +64,7 @@ def test_cross_validation_folds_partition_rows(spark):
     sizes = sorted(r["n_rows"] for r in cv)
     assert sum(sizes) == 103 and sizes[-1] - sizes[0] <= 1
     assert all(r["r2"] <= 1 for r in cv)
+    assert all(math.isclose(r["rmse"] ** 2, r["mse"]) and r["mae"] <= r["rmse"] and r["r2"] <= 1 for r in cv)
 
 
 def test_requests_are_completed_validated_and_forecast_flat(spark):
