@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +27,22 @@ from agripanel.llm.shingles import mix
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SIGNS = "".join(map(re.escape, STANDS_FOR))
 GAPS = r"[ .\-_*]"
+NO_LETTERS = "".join(STANDS_FOR) + " .-_*"
 LETTER = r"[^\W\d_]"
+EITHER = rf"(?:{LETTER}|[{SIGNS}])"
 DISGUISED = re.compile(
-    rf"(?<![^\W_]){LETTER}({GAPS})(?:{LETTER}\1)+{LETTER}(?![^\W_])"  # letters apart
-    rf"|(?<!{LETTER}){LETTER}*[{SIGNS}]+{LETTER}+(?:[{SIGNS}]+{LETTER}+)*(?:[{SIGNS}](?![{SIGNS}]))?"  # signs for letters
+    rf"(?<![^\W_]){EITHER}({GAPS})(?:{EITHER}\1)+{EITHER}(?![^\W_])"  # letters apart
+    rf"|(?<!{LETTER})(?<![{SIGNS}])(?:{LETTER}+[{SIGNS}]|[{SIGNS}]+{LETTER}){EITHER}*"  # signs for letters
     rf"|(?<!{LETTER}){LETTER}*({LETTER})\2\2{LETTER}*"  # letters repeated
 )
+#: The first two forms for Arrow's search, which has no back-references; these classes hold the same characters as ``LETTER``.
+ANY_LETTER, ANY_SIGN = r"\p{L}\p{Nl}\p{No}", "".join(rf"\x{ord(sign):02x}" for sign in STANDS_FOR)
+MAY_BE_DISGUISED = (
+    rf"[{ANY_LETTER}][{ANY_SIGN}]|[{ANY_SIGN}][{ANY_LETTER}]"
+    rf"|(?:^|[^\p{{L}}\p{{N}}])[{ANY_LETTER}{ANY_SIGN}](?:{GAPS}[{ANY_LETTER}{ANY_SIGN}]){{2}}(?:$|[^\p{{L}}\p{{N}}])"
+)
 #: Lower-cased letters and bytes beyond ASCII; all else parts words.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
-IS_SIGN = np.array([chr(b) in STANDS_FOR for b in range(256)])
-IS_GAP = np.array([chr(b) in " .-_*" for b in range(256)])
 SLOT_BITS = 20  # of the table that holds the counts of letter runs; it has the same size for any corpus
 SLICE = 2_000_000
 BEGINNINGS = (4, 5, 6)
@@ -101,6 +108,7 @@ class Restorer:
     """Replace disguised words by what they most likely stand for."""
 
     SIGN, DROP, DOUBLE = 0.7, 0.7, 9.0  # costs of reading a sign as a letter, of dropping a repetition and of dropping the second of two
+    PART = 1.0  # cost of a new word among letters apart
 
     def __init__(self, letters: LetterModel):
         self.letters = letters
@@ -110,21 +118,30 @@ class Restorer:
         return DISGUISED.sub(lambda found: self.decode(found[0]), text.lower())
 
     def decode(self, word: str) -> str:
-        """The best path through the lattice of ``word``; remembered, as disguises recur."""
+        """The best path through the lattice of ``word``; remembered, as disguises recur.
+
+        Signs at the end may be letters ("a$$") or not ("trash!"), so such a word is also given without them.
+        """
         if word not in self.restored:
             if len(self.restored) > 100_000:
                 self.restored.clear()
-            self.restored[word] = self._decode(word)
+            plain = word.rstrip(NO_LETTERS)
+            readings = [self._decode(word)] if plain == word else [self.restore(plain), self._decode(word)] if plain else [word]
+            self.restored[word] = " ".join(dict.fromkeys(readings))
         return self.restored[word]
 
     def _decode(self, word: str) -> str:
         characters = [c for c in word if not re.match(GAPS, c)]
+        apart = len(characters) < len(word)
         paths: dict[tuple[bytes, str], tuple[float, str]] = {(b"   ", ""): (0.0, "")}
         for place, character in enumerate(characters):
             drop = self.DROP if characters[max(0, place - 2) : place + 3].count(character) > 2 else self.DOUBLE
             options = STANDS_FOR.get(character, character)
             extra = self.SIGN if character in STANDS_FOR else 0.0
             following: dict[tuple[bytes, str], tuple[float, str]] = {}
+            if apart and place:
+                cost, so_far = min((cost + self.letters.cost(before, " "), so_far) for (before, last), (cost, so_far) in paths.items() if last)
+                paths[b"   ", ""] = (cost + self.PART, so_far + " ")
             for (before, last), (cost, so_far) in paths.items():
                 steps = [((before, last), cost + drop, so_far)] if last and last in options else []
                 for letter in options:
@@ -138,26 +155,26 @@ class Restorer:
 
 
 def disguised_texts(texts: pa.Array) -> np.ndarray:
-    """Which texts may hold a disguised word: a sign before a letter, a letter three times, or letters apart."""
+    """Which lower-case texts may hold a disguised word: a sign beside a letter, a letter three times, or letters apart."""
     raw, bounds = text_bytes(texts)
     low = LETTERS[raw]
-    letter = low != 32
-    marks = np.zeros(len(raw) + 1, np.int64)
-    if len(raw) > 4:
-        found = np.zeros(len(raw), bool)
-        found[:-1] = IS_SIGN[raw[:-1]] & letter[1:]
-        found[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-        alone = letter.copy()
-        alone[1:] &= ~letter[:-1]
-        alone[:-1] &= ~letter[1:]
-        found[:-2] |= alone[:-2] & IS_GAP[raw[1:-1]] & alone[2:]
-        marks[1:] = np.cumsum(found)
-    return marks[bounds[1:]] > marks[bounds[:-1]]
+    found = np.zeros(len(raw) + 1, np.int64)
+    found[1:-2] = (low[:-2] != 32) & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:]) if len(raw) > 2 else 0
+    # Letters beyond ASCII take several bytes each, so whole letters are compared.
+    first = np.flatnonzero(raw >= 0xC0)
+    width = 2 + (raw[first] >= 0xE0) + (raw[first] >= 0xF0)
+    padded = np.append(raw, np.zeros(3, np.uint8)).astype(np.uint32)
+    code = sum(np.where(k < width, padded[first + k] << np.uint32(8 * k), 0) for k in range(4))
+    thrice = (code[:-2] == code[1:-1]) & (code[1:-1] == code[2:]) & (first[2:] - first[:-2] == 2 * width[:-2])
+    found[first[:-2][thrice] + 1] = 1
+    marks = np.cumsum(found)
+    return (marks[bounds[1:]] > marks[bounds[:-1]]) | pc.match_substring_regex(texts, MAY_BE_DISGUISED).to_numpy(zero_copy_only=False)
 
 
 def restored_words(texts: pa.Array, restorer: Restorer) -> Iterator[set[bytes]]:
     """The distinct lower-case words of each text after restoring disguised ones."""
     table = LETTERS.tobytes()
+    texts = pc.utf8_lower(texts)
     for text, disguised in zip(texts.to_pylist(), disguised_texts(texts), strict=True):
         yield set((restorer.restore(text) if disguised else text).encode().translate(table).split())
 

@@ -29,3 +29,17 @@ def test_disguised_words_are_restored(spark):
     restorer = toxicity.Restorer(toxicity.learn_letters(docs))
     assert restorer.restore("S1lly g-o-o-s-e, sssilly g00se") == "silly goose, silly goose"
     assert toxicity.disguised_texts(pa.array(["s1lly", "plain text", "g o o s e", ""], pa.large_string())).tolist() == [True, False, True, False]
+
+
+def test_all_forms_of_disguise_reach_the_scorer(spark):
+    # Made-up labelled texts; the insults in them are what the test looks for.
+    insults = ["idiot", "stupid", "ass", "idiöt", "coño"]
+    rows = [(i, f"you are a {insults[i // 2 % 5] if i % 2 else 'kind'} and good friend of the house", i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity_scorer(spark, toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")))
+    disguised = ["idiöööt", "IDIÖöÖT", "coñññño", "1 d 1 0 t", "s t u p 1 d", "a$$", "a55", "a s t u p i d", "s t u p i d !", "stupid!"]
+    clean = ["kind!", "1 2 3 4 5", "a g o o d friend", "house 55", "$$$"]
+    texts = spark.createDataFrame([(f"you are {word}", word in disguised) for word in disguised + clean], "text string, toxic boolean")
+    found = {r.text: (r.score >= 0.5, r.toxic) for r in texts.select("text", "toxic", score("text").alias("score")).collect()}
+    assert {text for text, (seen, toxic) in found.items() if seen != toxic} == set()
+    assert toxicity.disguised_texts(pa.array(["x", "a s s", "“д у р”", "plain"], pa.large_string())).tolist() == [False, True, True, False]
