@@ -31,9 +31,10 @@ NO_LETTERS = "".join(STANDS_FOR) + " .-_*"
 LETTER = r"[^\W\d_]"
 EITHER = rf"(?:{LETTER}|[{SIGNS}])"
 DISGUISED = re.compile(
-    rf"(?<![^\W_]){EITHER}({GAPS})(?:{EITHER}\1)+{EITHER}(?![^\W_])"  # letters apart
-    rf"|(?<!{LETTER})(?<![{SIGNS}])(?:{LETTER}+[{SIGNS}]|[{SIGNS}]+{LETTER}){EITHER}*"  # signs for letters
-    rf"|(?<!{LETTER}){LETTER}*({LETTER})\2\2{LETTER}*"  # letters repeated
+    rf"(?<![^\W_])(?<![{SIGNS}])(?:"
+    rf"{EITHER}({GAPS})(?:{EITHER}\1)+{EITHER}(?![^\W_])"  # letters apart
+    rf"|(?:{LETTER}+[{SIGNS}]|[{SIGNS}]+{LETTER}){EITHER}*"  # signs for letters
+    rf"|{LETTER}*({LETTER})\2\2{LETTER}*)"  # letters repeated
 )
 #: The first two forms for Arrow's search, which has no back-references; these classes hold the same characters as ``LETTER``.
 ANY_LETTER, ANY_SIGN = r"\p{L}\p{Nl}\p{No}", "".join(rf"\x{ord(sign):02x}" for sign in STANDS_FOR)
@@ -180,10 +181,10 @@ def restored_words(texts: pa.Array, restorer: Restorer) -> Iterator[set[bytes]]:
 
 
 def clues_of(words: set[bytes]) -> set[bytes]:
-    """The words themselves and their beginnings, which languages with endings need."""
+    """The words themselves and, marked by a star, the beginnings of longer ones, which languages with endings need."""
     clues = set(words)
     for n in BEGINNINGS:
-        clues.update([word[:n] for word in words if len(word) > n])
+        clues.update([word[:n] + b"*" for word in words if len(word) > n])
     return clues
 
 

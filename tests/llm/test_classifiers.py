@@ -43,3 +43,8 @@ def test_all_forms_of_disguise_reach_the_scorer(spark):
     found = {r.text: (r.score >= 0.5, r.toxic) for r in texts.select("text", "toxic", score("text").alias("score")).collect()}
     assert {text for text, (seen, toxic) in found.items() if seen != toxic} == set()
     assert toxicity.disguised_texts(pa.array(["x", "a s s", "“д у р”", "plain"], pa.large_string())).tolist() == [False, True, True, False]
+
+
+def test_a_word_is_no_clue_to_longer_words():
+    assert toxicity.clues_of({b"clown"}) & toxicity.clues_of({b"clownfish"}) == {b"clow*"}
+    assert not toxicity.clues_of({b"scum"}) & toxicity.clues_of({b"scumble"})
