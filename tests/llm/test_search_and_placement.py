@@ -111,6 +111,19 @@ def test_conversations_survive_windows(spark):
     assert found.learned == "".join(x for _, _, r, x in turns if r == "assistant")
 
 
+def test_windows_keep_to_the_budget(spark):
+    # Made-up turns of known length: each word and each turn's frame counts as in ``TOKEN``.
+    sizes = {1: [400] * 30, 2: [400, *[90, 700, 30, 1500, 5] * 40], 3: [1500, *[100, 20, 300] * 10]}
+    turns = [(c, t, "system" if t == 0 else ("assistant", "user")[t % 2], "word " * (n - 3)) for c, s in sizes.items() for t, n in enumerate(s)]
+    conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.chat_windows(conversations, budget=2048, history=512)
+    shown = [[part.count("word") + 3 for part in r.text.split(chat_windows.TURN)[1:]] for r in windows.collect()]
+    assert max(map(sum, shown)) <= 2048
+    assert all(w[0] in (400, 1500) for w in shown)
+    found = {r.conv_id: r.turns for r in chat_windows.read_windows(windows).collect()}
+    assert found == {c: "".join(f"{role}\n{text}\n" for k, _, role, text in turns if k == c) for c in sizes}
+
+
 def test_empty_tables(spark, tokenizer_path, scratch):
     docs = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id long, text string")
