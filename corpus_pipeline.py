@@ -19,6 +19,9 @@ from agripanel.llm.packing import pack_documents
 from agripanel.llm.quality import learn_quality, quality_scorer
 from agripanel.llm.toxicity import learn_toxicity, toxicity_scorer
 
+PASSAGE_WORDS = 10
+SHORT_ITEMS_SHARE = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below 0.5."""
@@ -40,9 +43,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents without a passage of the benchmark."""
+    """Keep documents without a passage of the benchmark.
+
+    An item shorter than a passage may be everyday words, so such items count only where they make up ``SHORT_ITEMS_SHARE`` of a document.
+    """
     found = f"found_{uuid.uuid4().hex}"
-    return find_passages(docs, read_table(spark, data_dir, "benchmark"), found).where(F.col(f"{found}.n_hit") == 0).drop(found)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    short = F.coalesce(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")), F.lit(0)) < PASSAGE_WORDS
+    kept = find_passages(docs, benchmark.where(~short), found, window=PASSAGE_WORDS).where(F.col(f"{found}.n_hit") == 0).drop(found)
+    if benchmark.where(short).isEmpty():
+        return kept
+    hit, words = F.col(f"{found}.n_hit"), F.col(f"{found}.n_words")
+    return find_passages(kept, benchmark.where(short), found, window=PASSAGE_WORDS).where((hit == 0) | (hit < SHORT_ITEMS_SHARE * words)).drop(found)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
