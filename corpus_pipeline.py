@@ -36,10 +36,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id all stay."""
-    groups = group_near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Keep the row with the smallest id of each group of near copies; rows without an id all stay.
+
+    Every row has its own key, as rows with the same id may hold different texts.
+    """
+    row = f"row_{uuid.uuid4().hex}"
+    keyed = store(docs.where("doc_id IS NOT NULL").withColumn(row, F.monotonically_increasing_id()), "keyed")
+    groups = group_near_duplicates(keyed, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+    first = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first"))
+    return keyed.join(first.select(f"first.{row}"), row, "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,3 +8,10 @@ def test_short_benchmark_items_do_not_reject_everyday_words(spark, scratch):
     spark.createDataFrame([(1, "Paris"), (2, long), (3, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "we went to Paris by train"), (2, f"so {long}"), (3, "Paris!"), (4, None), (5, "")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()} == {1, 4, 5}
+
+
+def test_only_near_copies_are_dropped(spark, scratch):
+    text = "one two three four five six seven eight"
+    rows = [(7, text), (7, "quite another text with the same id as the first"), (3, text.upper()), (9, ""), (None, text)]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert {tuple(r) for r in kept} == set(rows[1:]) and len(kept) == 4
