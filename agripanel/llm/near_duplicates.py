@@ -11,6 +11,7 @@ unless single bits of much longer sketches rule a link out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,28 @@ from agripanel.llm.common import read_table, store, text_slices
 from agripanel.llm.components import connected_components
 from agripanel.llm.shingles import HASH_BITS, mix, owner, shingle_sets
 
-#: A pair of similarity 0.8 misses all bands with a chance of about 1 in 80 million.
-BANDS, ROWS = 60, 6
-#: Longer sketches give one bit for each coordinate.  At similarity 0.8 a tenth of the bits differ, and more than 275 with a chance of 1 in 10 million.
-FINE_COORDINATES, MOST_DIFFERENT = 2048, 275
+COORDINATES = 360
+#: Longer sketches give one bit for each coordinate.
+FINE_COORDINATES = 2048
 HUB_TURNS = 2
 SLICE = 2_000_000
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
+def band_count(percent: int) -> int:
+    """The fewest bands that a pair of this similarity misses altogether with a chance below 1 in 50 million: 60 for 80 percent."""
+    for rows in (6, 5, 4, 3, 2, 1):
+        if (1 - (percent / 100) ** rows) ** (COORDINATES // rows) < 2e-8:
+            return COORDINATES // rows
+    raise ValueError(f"percent must be at least 5, not {percent}")
+
+
+def most_different(percent: int) -> int:
+    """How many bits of long sketches differ at most, but for 1 in 10 million pairs of this similarity: 275 for 80 percent."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(FINE_COORDINATES * share + 5.17 * math.sqrt(FINE_COORDINATES * share * (1 - share)))
+
+
 def sketch(keys: np.ndarray, texts: int, coordinates: int) -> np.ndarray:
     """The similarity sketch of each text's shingles (from ``shingle_sets``), one row per text.
 
@@ -62,7 +76,7 @@ def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def sketch_documents(docs: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
+def sketch_documents(docs: DataFrame, size: int, bands: int, id_column: str, text_column: str) -> DataFrame:
     """For each row: its number of distinct shingles, a 128-bit fingerprint of the set and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +91,9 @@ def sketch_documents(docs: DataFrame, size: int, id_column: str, text_column: st
                 prints = np.zeros((2, len(texts)), np.uint64)
                 for k in range(2):
                     np.add.at(prints[k], text, mix(hashes + np.uint64((k + 1) << 50)))
-                values = sketch(keys, len(texts), BANDS * ROWS)
+                values = sketch(keys, len(texts), COORDINATES)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), _lists(band_keys(values, BANDS))],
+                    [ids, pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), _lists(band_keys(values, bands))],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
 
@@ -147,7 +161,7 @@ def group_near_duplicates(
     their union in common.  Null texts and texts without words have no shingles and no links.
     Rows with the same id count as one document.
     """
-    sketches = store(sketch_documents(docs, size, id_column, text_column), "sketches")
+    sketches = store(sketch_documents(docs, size, band_count(percent), id_column, text_column), "sketches")
     some = sketches.where("n_shingles > 0")
     sets = store(some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "sets")
     chosen = some.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
@@ -172,7 +186,7 @@ def group_near_duplicates(
     different = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in words), F.lit(0))
     first_shared = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("bucket")  # a pair counts once, not in every bucket it shares
     apart = rest.join(other, "bucket").where(
-        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _close(F.col("n"), F.col("n_b"), percent) & (different <= MOST_DIFFERENT) & first_shared
+        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _close(F.col("n"), F.col("n_b"), percent) & (different <= most_different(percent)) & first_shared
     )
     links = confirm_links(_pairs(F.col("node"), F.col("node_b"), apart), texts, size, percent)
     components = store(connected_components(_stars(components).unionByName(links)), "components")

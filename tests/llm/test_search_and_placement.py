@@ -65,6 +65,15 @@ def test_near_duplicates_on_odd_rows(odd_docs):
     assert [found[i][1] for i in range(11)] == [0, 1, 2, 3, 3, 5, 6, 7, 8, 8, 8]
 
 
+def test_near_duplicates_at_a_lower_share(spark):
+    # Made-up pairs of texts that share 26 of their 50 words.
+    words = [[f"w{pair}x{k}" for k in range(50)] for pair in range(40)]
+    docs = [(2 * pair + half, " ".join(w[:38] if half else w[12:])) for pair, w in enumerate(words) for half in (0, 1)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), size=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in docs}
+    assert (near_duplicates.band_count(80), near_duplicates.most_different(80)) == (60, 275)
+
+
 def test_decontamination_equals_plain_search(spark):
     benchmark = spark.createDataFrame([(1, " ".join(WORDS)), (2, "short item"), (3, None), (None, "nameless words")], "item_id long, text string")
     docs = spark.createDataFrame([(0, "x " + " ".join(WORDS[:11]) + " y"), (1, "A Short, ITEM"), (2, " ".join(WORDS[:9])), (3, None), (4, "nameless words")], "doc_id long, text string")
