@@ -38,19 +38,19 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first = np.cumsum(passages) - passages
     total = int(passages.sum())
     features = np.zeros((total, FEATURES), np.float32)
-    if len(raw) > 4:
-        place = np.arange(len(raw)) - np.repeat(bounds[:-1], sizes)
-        passage = np.repeat(first, sizes) + place // PASSAGE_BYTES
-        length = np.bincount(passage, minlength=total).astype(np.float32)
-        kind = KIND[raw]
-        pairs = np.bincount(passage[1:] * KINDS**2 + kind[:-1] * KINDS + kind[1:], minlength=total * KINDS**2)
-        features[:, : KINDS**2] = pairs.reshape(total, -1) / np.maximum(length, 1)[:, None]
-        wide = raw.astype(np.uint32)
-        runs = (wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24) * np.uint32(2654435761) >> np.uint32(22)
-        seen = np.zeros(total * SLOTS, bool)
-        seen[passage[:-3] * SLOTS + runs] = True
-        features[:, -2] = seen.reshape(total, SLOTS).sum(axis=1) / np.maximum(length, 1)
-        features[:, -1] = np.log1p(length) / 7
+    place = np.arange(len(raw)) - np.repeat(bounds[:-1], sizes)
+    passage = np.repeat(first, sizes) + place // PASSAGE_BYTES
+    length = np.bincount(passage, minlength=total).astype(np.float32)
+    kind = KIND[raw]
+    pairs = (passage[1:] * KINDS**2 + kind[:-1] * KINDS + kind[1:])[place[1:] > 0]  # none across the border of two texts
+    pairs = np.bincount(pairs, minlength=total * KINDS**2)
+    features[:, : KINDS**2] = pairs.reshape(total, -1) / np.maximum(length, 1)[:, None]
+    wide = raw.astype(np.uint32)
+    runs = (wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24) * np.uint32(2654435761) >> np.uint32(22)
+    seen = np.zeros(total * SLOTS, bool)
+    seen[(passage[:-3] * SLOTS + runs)[place[3:] > 2]] = True
+    features[:, -2] = seen.reshape(total, SLOTS).sum(axis=1) / np.maximum(length, 1)
+    features[:, -1] = np.log1p(length) / 7
     return features, passages
 
 

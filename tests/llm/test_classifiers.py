@@ -15,6 +15,14 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_passages_do_not_depend_on_neighbouring_texts():
+    texts = ["ab", "", "A1!", "some longer text, 12 words", "x", "z" * 3000]
+    together = quality.encode_passages(pa.array(texts, pa.large_string()))[0]
+    alone = [quality.encode_passages(pa.array([text], pa.large_string()))[0] for text in texts]
+    assert np.array_equal(together, np.concatenate(alone))
+    assert alone[0].any() and not alone[1].any()
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
