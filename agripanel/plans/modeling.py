@@ -8,13 +8,15 @@ the forest settings, and later scoring jobs reload it instead of refitting.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agripanel.operators import models, scenarios
 from agripanel.operators.features import encode_observations
 from agripanel.plans import common
-from agripanel.session import cut_lineage, work_path
+from agripanel.session import cut_lineage, finished_copy, work_path, written_once
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +35,14 @@ def production_model(
     instead of refitting.
     """
     path = _model_path(spark, training, params)
-    try:
-        return models.ProductionForest.load(spark, f"{path}/forest"), spark.read.parquet(f"{path}/metrics")
-    except Exception as missing:  # not saved yet: fit, then keep it for scoring
-        log.info("no saved production model at %s (%s); fitting", path, str(missing).splitlines()[0])
+    if finished_copy(spark, f"{path}/metrics"):  # written last, so the forest is whole; a failure to load it is an error
+        metrics = spark.read.parquet(finished_copy(spark, f"{path}/metrics"))
+        return models.ProductionForest.load(spark, metrics.first()["forest"]), metrics.drop("forest")
+    log.info("no saved production model at %s; fitting", path)
     model, metrics = models.train_and_evaluate(training, params)
-    model.save(f"{path}/forest")
-    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
-    return model, spark.read.parquet(f"{path}/metrics")
+    forest = f"{path}/forest/{uuid.uuid4().hex}"
+    model.save(forest)
+    return model, written_once(spark, f"{path}/metrics", lambda: metrics.withColumn("forest", F.lit(forest))).drop("forest")
 
 
 def train_production_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
@@ -56,8 +58,12 @@ def cross_validate_production_model(spark: SparkSession, data_dir: str) -> DataF
 
 
 def training_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold's log-scale r2 and its errors in tons, from models fitted on the other folds."""
-    return models.cross_validate(cut_lineage(common.training(spark, data_dir)), 5)
+    """Each fold's log-scale r2 and its errors in tons, from models fitted on the other folds.
+
+    Their predictions are kept under the training table's fingerprint, for a resumed run and for other jobs."""
+    training, params = cut_lineage(common.training(spark, data_dir)), models.ForestParams()
+    path = work_path(spark, "models", "folds", f"{models.training_fingerprint(training)}-{params.key()}")
+    return models.cross_validate(training, 5, params, path)
 
 
 def production_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,9 @@ def score_all_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = cut_lineage(encode_observations(common.long(spark, data_dir)))
-    return models.compare_baseline_models(encoded)
+    params = models.BaselineParams()
+    path = work_path(spark, "models", "baseline", f"{models.training_fingerprint(encoded)}-{params.key()}")
+    return models.compare_baseline_models(encoded, params, path)
 
 
 def linear_baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

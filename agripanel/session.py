@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` that an earlier call of :func:`written_once` finished writing, if any."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min(str(f.getPath().getParent()) for f in found) if found else None
+
+
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept at ``path``; ``make`` is called only where no finished copy lies there yet.
+
+    Every attempt writes a folder of its own, so one that was stopped half-way is passed over and the next starts clean.
+    """
+    if not finished_copy(spark, path):
+        make().write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return spark.read.parquet(finished_copy(spark, path))
+
+
 def export_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Where the export ``name`` of one source folder lies; other sources have folders of their own."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
