@@ -21,6 +21,7 @@ the years), ``bounded_groups=True`` takes one ``F.percentile`` aggregate instead
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -149,6 +150,46 @@ def exact_quantiles(
     return counts.join(wide, how="left").select("n", *names)
 
 
+def column_quantiles(
+    df: DataFrame, columns: dict[str, Column], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY, small: int = SMALL_GROUP
+) -> dict[str, list[float] | None]:
+    """The exact quantiles of whole columns, nulls skipped; None for a column without values.
+
+    As :func:`exact_quantiles`, but with one range for each column and probability, so the few ranges
+    are brought to the driver and go into the next scan as literals; nothing is written in between.
+    """
+    values = df.select(*[c.cast("double").alias(f"v{k}") for k, c in enumerate(columns.values())])
+    sketch = [min(1.0, max(0.0, p + d)) for p in probs for d in (-3.0 / accuracy, 3.0 / accuracy)]
+    stats = values.select(
+        *[F.struct(F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.percentile_approx(v, sketch, accuracy).alias("near")) for v in values.columns]
+    ).collect()[0]
+    spots = {}  # (column, probability): the range that holds the wanted values
+    for k, s in enumerate(stats):
+        for i in range(len(probs) if s["n"] else 0):
+            spots[k, i] = (s["min"], s["max"]) if s["n"] <= small else (s["near"][2 * i], s["near"][2 * i + 1])
+    position = {(k, i): (stats[k]["n"] - 1) * probs[i] for k, i in spots}
+    found: dict[tuple[int, int], float] = {}
+    while spots:
+        below = values.agg(*[F.count_if(F.col(f"v{k}") < lo) for (k, _), (lo, _) in spots.items()]).collect()[0]
+        inside = []
+        for (k, i), (lo, hi), under in zip(spots, spots.values(), below):
+            v, at = F.col(f"v{k}"), position[k, i]
+            ranks = [F.lit(math.floor(at) - under).alias("first"), F.lit(math.ceil(at) - under).alias("last")]
+            inside.append(F.when(v.between(lo, hi), F.struct(F.lit(k).alias("k"), F.lit(i).alias("i"), *ranks, v.alias("v"))))
+        counts = values.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("k", "i", "first", "last", "v").count()
+        end = F.sum("count").over(Window.partitionBy("k", "i").orderBy("v"))  # over the few values inside a range
+        hit = lambda rank: (F.col("end") - F.col("count") <= F.col(rank)) & (F.col(rank) < F.col("end"))
+        picked = counts.withColumn("end", end).groupBy("k", "i").agg(
+            F.max(F.when(hit("first"), F.col("v"))).alias("low"), F.max(F.when(hit("last"), F.col("v"))).alias("high")
+        )
+        for r in picked.where("low IS NOT NULL AND high IS NOT NULL").collect():
+            part = position[r["k"], r["i"]] % 1
+            found[r["k"], r["i"]] = r["low"] if part == 0 else (1 - part) * r["low"] + part * r["high"]
+        # A sketch that missed, against its guarantee, is made up for by the whole range.
+        spots = {(k, i): (stats[k]["min"], stats[k]["max"]) for k, i in spots if (k, i) not in found}
+    return {name: [found[k, i] for i in range(len(probs))] if stats[k]["n"] else None for k, name in enumerate(columns)}
+
+
 def approx_quantiles(
     df: DataFrame,
     col: str | Column,

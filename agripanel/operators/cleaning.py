@@ -100,7 +100,7 @@ def require_rows(df: DataFrame, what: str = "table") -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """The long table's columns of each distinct source row, the year code not counting.
+    """The long table's columns of each distinct source row, the year code not counting, and its number of ``_copies``.
 
     The other columns take part as 128 bits of hashes, compared only between rows that agree in
     all long-table columns, so the shuffle carries no free text.  ``_nulls`` says which of them (in
@@ -109,7 +109,8 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     rest = _other_fields(raw)
     nulls = F.array(*[F.col(f.name).isNull() for f in rest])
     hashes = [F.xxhash64(F.lit(i), *[F.col(f.name) for f in rest]).alias(f"_hash_{i}") for i in range(2)]
-    return drop_duplicates(raw.select(*LONG_COLUMNS, *hashes, nulls.alias("_nulls"))).drop("_hash_0", "_hash_1")
+    rows = raw.select(*LONG_COLUMNS, *hashes, nulls.alias("_nulls"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_hash_0", "_hash_1")
 
 
 def _other_fields(raw: DataFrame) -> list[T.StructField]:
@@ -139,24 +140,24 @@ def _zeroed_projection(raw: DataFrame) -> DataFrame:
     return zero_to_null_columns(distinct_rows(raw), ["year", "value"])
 
 
-def missing_report(missing: dict[str, Column], filled: Sequence[str], rows: DataFrame, raw: DataFrame) -> DataFrame:
+def missing_report(missing: dict[str, Column], filled: Sequence[str], rows: DataFrame) -> DataFrame:
     """One line per column: how often ``missing`` holds in ``rows`` before and after filling, and how
-    many repeats of ``raw`` are gone (the same on every line).
+    many repeats are gone by their ``_copies`` (the same on every line).
 
     A filled column is still missing only where it has no value at all to fill from.
     """
-    counts = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(m).alias(f"_miss_{c}") for c, m in missing.items()])
-    both = counts.crossJoin(raw.agg(F.count(F.lit(1)).alias("_raw")))
+    repeats = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_repeats")
+    counts = rows.agg(F.count(F.lit(1)).alias("_n"), repeats, *[F.count_if(m).alias(f"_miss_{c}") for c, m in missing.items()])
 
     def line(c: str) -> Column:
         before = F.col(f"_miss_{c}")
         after = F.when(before < F.col("_n"), F.lit(0)).otherwise(before) if c in filled else before
         return F.struct(
             F.lit(c).alias("column"), before.cast("bigint").alias("missing_before"), after.cast("bigint").alias("missing_after"),
-            (F.col("_raw") - F.col("_n")).cast("bigint").alias("repeats_removed"),
+            F.col("_repeats").cast("bigint").alias("repeats_removed"),
         )
 
-    return both.select(F.inline(F.array(*map(line, missing))))
+    return counts.select(F.inline(F.array(*map(line, missing))))
 
 
 def clean_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +169,7 @@ def clean_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     zeroed = cut_lineage(_zeroed_projection(raw))
     missing = {c: F.col(c).isNull() for c in LONG_COLUMNS}
     missing |= {f.name: F.col("_nulls")[i] for i, f in enumerate(_other_fields(raw))}
-    report = missing_report(missing, ["year", "value"], zeroed, raw)
+    report = missing_report(missing, ["year", "value"], zeroed)
     return impute_mean(zeroed, ["year", "value"]).select(*LONG_COLUMNS), report
 
 
@@ -177,10 +178,13 @@ def fill_with_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Zeros count as missing.  Numbers take their column's mean, all else its most frequent value.
     """
-    rows = cut_lineage(zero_to_null_columns(drop_duplicates(raw.drop("year_code"))))
+    raw = raw.drop("year_code")
+    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = cut_lineage(zero_to_null_columns(counted, numeric_columns(raw)))
+    rows = kept.drop("_copies")
     numbers = select_by_type(rows, "numeric").columns
     others = [c for c in rows.columns if c not in numbers]
-    report = missing_report({c: F.col(c).isNull() for c in rows.columns}, rows.columns, rows, raw)
+    report = missing_report({c: F.col(c).isNull() for c in rows.columns}, rows.columns, kept)
     return impute_mode(impute_mean(rows, numbers), others), report
 
 

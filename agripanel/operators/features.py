@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agripanel.functions.quantiles import exact_quantiles
+from agripanel.functions.quantiles import column_quantiles
 from agripanel.functions.scalar import is_test_row
 from agripanel.session import cut_lineage
 
@@ -126,18 +126,13 @@ def robust_scaler_stats(train: DataFrame, cols: Sequence[str] = SCALED_FEATURES)
     """Median and interquartile range of each column over ``train`` (exact, interpolated).
 
     Returns ``{col: (median, scale)}`` where scale is Q3 - Q1, or 1 when that is 0.
-    The statistics are computed in one distributed pass over the unpivoted columns.
     """
-    long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])))
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["c"], names=["q1", "med", "q3"]).collect()
-    found = {r["c"]: r for r in qs}
     stats = {}
-    for c in cols:
-        r = found.get(c)
-        if r is None or r["med"] is None:
+    for c, quartiles in column_quantiles(train, {c: F.col(c) for c in cols}, [0.25, 0.5, 0.75]).items():
+        if quartiles is None:
             raise ValueError(f"no values to scale in column {c}")
-        iqr = r["q3"] - r["q1"]
-        stats[c] = (float(r["med"]), float(iqr) if iqr != 0 else 1.0)
+        q1, median, q3 = quartiles
+        stats[c] = (median, q3 - q1 if q3 != q1 else 1.0)
     return stats
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agripanel.functions.quantiles import quantiles
+from agripanel.functions.quantiles import column_quantiles, quantiles
 from agripanel.functions.scalar import log_target
 from agripanel.operators.cleaning import drop_nulls, require_rows
 from agripanel.operators.features import add_codes
@@ -45,10 +45,13 @@ class Fence:
 
 
 def fence_table(df: DataFrame, cols: Sequence[str], method: str = "exact", accuracy: int | None = None) -> DataFrame:
-    """``measure, q1, q3, iqr, lower, upper`` for each column, over all non-null values."""
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])))
-    kwargs = {"accuracy": accuracy} if accuracy else {}
-    qs = quantiles(long, "v", [0.25, 0.75], by=["measure"], names=["q1", "q3"], method=method, **kwargs)
+    """``measure, q1, q3, iqr, lower, upper`` for each column with values, over all of them that are not null."""
+    if method == "exact":
+        found = column_quantiles(df, {c: F.col(c) for c in cols}, [0.25, 0.75])
+        qs = df.sparkSession.createDataFrame([(c, *q) for c, q in found.items() if q], "measure string, q1 double, q3 double")
+    else:
+        long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols])))
+        qs = quantiles(long, "v", [0.25, 0.75], by=["measure"], names=["q1", "q3"], method=method, **({"accuracy": accuracy} if accuracy else {}))
     iqr = F.col("q3") - F.col("q1")
     return qs.select(
         "measure",

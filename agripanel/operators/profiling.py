@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agripanel.functions.quantiles import exact_quantiles
+from agripanel.functions.quantiles import column_quantiles
 
 # Leading sort columns of the export's key order; the remaining columns follow in table order.
 OBSERVATION_ORDER = ["area_code", "item_code", "element_code", "year", "released_at"]
@@ -119,9 +119,8 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Null and NaN are skipped.  Moments come from one wide aggregate; quartiles
-    come from one distributed exact-quantile pass over the unpivoted values,
-    grouped by column.
+    Null and NaN are skipped.  Moments come from one wide aggregate, quartiles
+    from :func:`column_quantiles`.
     """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and (cols is None or f.name in cols)]
     aggs = []
@@ -135,11 +134,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
             F.max(v).alias(f"max__{f.name}"),
         ]
     moments = _unpivot(df.agg(*aggs), fields, ["count", "mean", "std", "min", "max"])
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _present(f).cast("double").alias("v")) for f in fields]))
-    )
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["column"], names=["q25", "median", "q75"])
-    out = moments.join(qs.drop("n"), "column", "left")
+    quartiles = column_quantiles(df, {f.name: _present(f) for f in fields}, [0.25, 0.5, 0.75])
+    rows = [(name, *(q or [None] * 3)) for name, q in quartiles.items()]
+    out = moments.join(df.sparkSession.createDataFrame(rows, "column string, q25 double, median double, q75 double"), "column")
     return out.select(
         "column",
         F.col("count").cast("bigint"),

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from agripanel.functions.quantiles import approx_quantiles, exact_quantiles
+from agripanel.functions.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -62,3 +62,14 @@ def test_approx_rank_error_bound(spark):
     r = approx_quantiles(df, "v", [0.25, 0.75], accuracy=10000).collect()[0]
     for i, p in enumerate([0.25, 0.75]):
         assert abs(vals.index(r[f"q{i}"]) - p * (len(vals) - 1)) <= 0.001 * len(vals)
+
+
+@pytest.mark.parametrize("limits", [{}, {"small": 0, "accuracy": 1000}, {"small": 0, "accuracy": 10}])
+def test_whole_columns(spark, limits):
+    draw = np.random.default_rng(1)
+    a, b = draw.normal(size=3000), draw.integers(0, 9, 3000)
+    df = spark.createDataFrame([(float(x), int(y), None) for x, y in zip(a, b)] + [(None, 3, None)], "a double, b int, c double")
+    found = column_quantiles(df, {c: F.col(c) for c in "abc"}, PROBS, **limits)
+    assert found["a"] == pytest.approx([textbook(a, p) for p in PROBS])
+    assert found["b"] == pytest.approx([textbook([*b, 3], p) for p in PROBS])
+    assert found["c"] is None
