@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agripanel.operators import models, scenarios
+from agripanel.operators import forecasts, models, scenarios
 from agripanel.operators.features import encode_observations
 from agripanel.plans import common
 from agripanel.session import cut_lineage, finished_copy, work_path, written_once
@@ -104,6 +104,27 @@ def score_all_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.score_defaults(model, training)
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model's multi-year forecast would have done, fitted on earlier years and asked for the latest ones."""
+    training, params = cut_lineage(common.training(spark, data_dir)), models.ForestParams()
+    path = work_path(spark, "models", "backtest", f"{models.training_fingerprint(training)}-{params.key()}")
+    return forecasts.backtest_model(training, params, path)
+
+
+def forecast_with_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production of every area and item in the coming years, continuing each series' own trend."""
+    training = cut_lineage(common.training(spark, data_dir))
+    for r in forecasts.backtest_trend(training).orderBy("year").collect():  # a few years
+        log.info("forecasts of %d would have been off by %.0f t, the last known value by %.0f t", r["year"], r["mae"], r["last_value_mae"])
+    last, horizon = forecasts.forecast_years(training)
+    return forecasts.trend_forecasts(training, last + 1, horizon)
+
+
+def backtest_trend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well forecasts by trend would have done over the latest years."""
+    return forecasts.backtest_trend(cut_lineage(common.training(spark, data_dir)))
+
+
 def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = cut_lineage(encode_observations(common.long(spark, data_dir)))
     params = models.BaselineParams()

@@ -40,22 +40,39 @@ def find_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("thousands_off", off).where("thousands_off != 0")
 
 
-def regional_crop_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly production, harvested area and area-weighted yield per region and item group.
+REPORT_KEY = ["area_group", "item_group", "year"]
 
-    Figures are summed per area and item first, so only totals meet the two code lists.
-    """
+
+def _regional_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums per region, item group and year; those with an underscore cover only figures that have both measures."""
     areas = read_table(spark, data_dir, "geo_areas").select("area_code", "area_group")
     items = read_table(spark, data_dir, "crop_items").select("item_code", "item_group")
     figures = current_measures(spark, data_dir).where("area_harvested IS NOT NULL OR production IS NOT NULL")
     both = F.col("area_harvested").isNotNull() & F.col("production").isNotNull()
-    sums = figures.join(areas, "area_code", "left").join(items, "item_code", "left").groupBy(
+    return figures.join(areas, "area_code", "left").join(items, "item_code", "left").groupBy(
         F.coalesce("area_group", F.lit("Unknown")).alias("area_group"), F.coalesce("item_group", F.lit("Unknown")).alias("item_group"), "year"
     ).agg(
         F.sum("area_harvested").alias("area_harvested"), F.sum("production").alias("production"),
-        F.sum(F.when(both, F.col("production"))).alias("_tons"), zero_to_null(F.sum(F.when(both, F.col("area_harvested")))).alias("_hectares"),
+        F.sum(F.when(both, F.col("production"))).alias("_tons"), F.sum(F.when(both, F.col("area_harvested"))).alias("_hectares"),
     )
-    return sums.withColumn("yield_kg_ha", 1000 * F.col("_tons") / F.col("_hectares")).drop("_tons", "_hectares")
+
+
+def _with_yield(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("yield_kg_ha", 1000 * F.col("_tons") / zero_to_null("_hectares")).drop("_tons", "_hectares")
+
+
+def regional_crop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly production, harvested area and area-weighted yield per region and item group."""
+    return _with_yield(_regional_sums(spark, data_dir))
+
+
+def crop_report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional crop report with all its subtotals, up to the grand total; a null key means all.
+
+    Subtotals add up the report's own few rows, not the figures again.
+    """
+    measures = ["area_harvested", "production", "_tons", "_hectares"]
+    return _with_yield(_regional_sums(spark, data_dir).cube(*REPORT_KEY).agg(*[F.sum(c).alias(c) for c in measures]))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +177,11 @@ SELECT coalesce(area_group, 'Unknown') AS area_group, coalesce(item_group, 'Unkn
          / nullif(sum(area_harvested) FILTER (WHERE production IS NOT NULL), 0) AS yield_kg_ha
 FROM measures LEFT JOIN geo_areas USING (area_code) LEFT JOIN crop_items USING (item_code)
 WHERE area_harvested IS NOT NULL OR production IS NOT NULL GROUP BY 1, 2, 3"""
+CROP_REPORT_SUBTOTALS_SQL = REGIONAL_CROP_REPORT_SQL.replace("GROUP BY 1, 2, 3", "GROUP BY CUBE (1, 2, 3) HAVING count(*) > 0").replace(
+    "coalesce(area_group, 'Unknown') AS area_group, coalesce(item_group, 'Unknown') AS item_group", "region AS area_group, kind AS item_group"
+).replace("FROM measures LEFT JOIN geo_areas USING (area_code) LEFT JOIN crop_items USING (item_code)", """FROM (
+  SELECT *, coalesce(area_group, 'Unknown') AS region, coalesce(item_group, 'Unknown') AS kind
+  FROM measures LEFT JOIN geo_areas USING (area_code) LEFT JOIN crop_items USING (item_code))""")
 REVISION_HISTORY_SQL = """
 WITH r AS (SELECT area_code, item_code, element_code, year, released_at, max(CASE WHEN isnan(value) THEN NULL ELSE value END) AS v
            FROM crop_observations GROUP BY ALL),
@@ -205,6 +227,7 @@ def _report_sql() -> str:
 EQUIVALENT_SQL = {
     "find_unit_errors": FIND_UNIT_ERRORS_SQL,
     "regional_crop_report": REGIONAL_CROP_REPORT_SQL,
+    "crop_report_subtotals": CROP_REPORT_SUBTOTALS_SQL,
     "revision_history": REVISION_HISTORY_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
     "item_yield_trend_by_unit": ITEM_YIELD_TREND_BY_UNIT_SQL,

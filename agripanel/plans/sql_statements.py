@@ -4,7 +4,7 @@ Each statement is DuckDB SQL over the source tables registered as views under
 their own names; it lives beside its job in the plans modules.
 """
 
-from agripanel.plans import exploration, modeling, outlier_jobs, quality, reports, training_views
+from agripanel.plans import exploration, figures, modeling, outlier_jobs, quality, reports, requests, training_views
 
 EQUIVALENT_SQL: dict[str, str] = {
     **quality.EQUIVALENT_SQL,
@@ -13,4 +13,6 @@ EQUIVALENT_SQL: dict[str, str] = {
     **training_views.EQUIVALENT_SQL,
     **modeling.EQUIVALENT_SQL,
     **reports.EQUIVALENT_SQL,
+    **figures.EQUIVALENT_SQL,
+    **requests.EQUIVALENT_SQL,
 }

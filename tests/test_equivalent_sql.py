@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from agripanel.plans import exploration, modeling, outlier_jobs, quality, reports, training_views
+from agripanel.plans import exploration, figures, modeling, outlier_jobs, quality, reports, requests, training_views
 from agripanel.plans.sql_statements import EQUIVALENT_SQL
 from tests.compare import diff_rows, duckdb_rows
 
-MODULES = [quality, exploration, outlier_jobs, training_views, modeling, reports]
+MODULES = [quality, exploration, outlier_jobs, training_views, modeling, reports, figures, requests]
 
 
 def job(name):
