@@ -4,13 +4,14 @@ A byte-level BPE vocabulary never merges across the space between two words, so
 the ids of a text are those of its pieces put together.  Natural text repeats its
 words: each distinct piece goes through the tokenizer once per task, and whole
 batches are then assembled with array operations.  Texts whose white space is not
-plain (tabs, runs, odd separators) go through the tokenizer as they are, as do
+plain (tabs, runs, odd separators) or that name special tokens go through the tokenizer as they are, as do
 all texts under a tokenizer of another kind.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from array import array
 
 import numpy as np
@@ -30,13 +31,15 @@ class TextEncoder:
     """Encode Arrow string arrays to token ids.
 
     ``most_pieces`` bounds the remembered pieces; beyond it the memory starts afresh.
-    Strings of special tokens inside a text are encoded as ordinary text, so no text
-    can forge a control id.
+    The string of a special token inside a text gets that token's id, as in a plain call of the
+    tokenizer; with ``special_as_text`` it is encoded as ordinary text, so that no text can forge a control id.
     """
 
-    def __init__(self, tokenizer_path: str, most_pieces: int = 400_000):
+    def __init__(self, tokenizer_path: str, special_as_text: bool = False, most_pieces: int = 400_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_plain = "|".join([NOT_PLAIN, *map(re.escape, special)])
         self.model = self.tokenizer.model
         self.most_pieces = most_pieces
         with open(tokenizer_path, encoding="utf-8") as f:
@@ -73,7 +76,7 @@ class TextEncoder:
             return np.empty(0, "<u4"), np.empty(0, np.int64)
         if not self.by_pieces:
             return self._encode_whole(texts)
-        plain = pc.invert(pc.match_substring_regex(texts, NOT_PLAIN)).to_numpy(zero_copy_only=False)
+        plain = pc.invert(pc.match_substring_regex(texts, self.not_plain)).to_numpy(zero_copy_only=False)
         if plain.all():
             return self._encode_pieces(texts)
         ids, lengths = np.empty(len(texts), object), np.zeros(len(texts), np.int64)

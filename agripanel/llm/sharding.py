@@ -1,10 +1,8 @@
 """Place documents in shards by a hierarchical weighted hash tree.
 
-Shards sit in racks and racks in regions.  Each document draws an exponential time per
-shard, the shorter the greater the shard's weight, and a subtree's draw is the best below
-it, which again is a draw by the subtree's total weight.  Descending region, rack and
-shard by the best draw, a change of weights moves documents only into or out of the
-subtrees whose weights change, and a new shard takes documents only into itself.
+Shards sit in racks and racks in regions.  From the root down, every document draws an exponential time for each
+child of the node it has reached, the shorter the greater the child's weight, and goes to the best.  A change of weights moves documents
+only into or out of the subtrees whose weights change.  A new shard opens a region of its own, so it takes documents only into itself.
 """
 
 from __future__ import annotations
@@ -20,34 +18,35 @@ SHARDS_PER_RACK, RACKS_PER_REGION = 5, 4
 NUMBERING_GROUPS = 256  # per shard, numbered apart so that no task orders a whole shard
 
 
-def draws(key: Column, weights: Sequence[float]) -> Column:
-    """One draw per shard: an array of exponential times with the weights as rates."""
-    rates = F.array(*[F.lit(float(w)) for w in weights])
-    uniform = lambda i: (F.shiftrightunsigned(F.xxhash64(key, i), 11) + 0.5) / float(1 << 53)
-    return F.transform(F.sequence(F.lit(0), F.lit(len(weights) - 1)), lambda i: -F.log(uniform(i)) / F.get(rates, i))
+def tree_of(weights: Sequence[float]) -> list[list[list[float]]]:
+    """The shards' weights by region and rack."""
+    racks = [list(map(float, weights[at : at + SHARDS_PER_RACK])) for at in range(0, len(weights), SHARDS_PER_RACK)]
+    return [racks[at : at + RACKS_PER_REGION] for at in range(0, len(racks), RACKS_PER_REGION)]
 
 
-def _best(values: Column) -> Column:
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+def child(key: Column, weights: Column, *path: Column) -> Column:
+    """The number of the child that ``key`` goes to at the node reached over ``path``, given the children's weights."""
+    def time(i: Column) -> Column:
+        drawn = F.xxhash64(key, F.lit(len(path)), *path, i.cast("int"))
+        return -F.log((F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)) / F.get(weights, i)
 
+    times = F.transform(F.sequence(F.lit(0), F.size(weights) - 1), time)
+    return (F.array_position(times, F.array_min(times)) - 1).cast("int")
 
-def _below(values: Column, size: int) -> Column:
-    """The best draw of each group of ``size`` neighbours."""
-    starts = F.sequence(F.lit(1), F.size(values), F.lit(size))
-    return F.transform(starts, lambda i: F.array_min(F.slice(values, i, F.lit(size))))
 
+def descend(docs: DataFrame, key: str, tree: list[list[list[float]]], column: str) -> DataFrame:
+    """Add ``column``, the shard that ``key`` reaches through region and rack; shards are numbered through the whole tree."""
+    region, rack = F.col(f"{column}_region"), F.col(f"{column}_rack")
+    racks = [[sum(shards) for shards in racks] for racks in tree]
+    before = [[sum(len(s) for r in tree[:i] for s in r) + sum(map(len, tree[i][:j])) for j in range(len(tree[i]))] for i in range(len(tree))]
+    docs = docs.withColumn(f"{column}_region", child(F.col(key), F.lit([sum(weights) for weights in racks])))
+    docs = docs.withColumn(f"{column}_rack", child(F.col(key), F.get(_nested(racks), region), region))
+    docs = docs.withColumn(column, child(F.col(key), F.get(F.get(_nested(tree), region), rack), region, rack) + F.get(F.get(_nested(before), region), rack))
+    return docs.drop(f"{column}_region", f"{column}_rack")
 
-def descend(docs: DataFrame, shard_draws: str, column: str) -> DataFrame:
-    """Add ``column``, the shard reached from the root by the best draw at each level."""
-    leaves = F.col(shard_draws)
-    docs = docs.withColumn(f"{column}_racks", _below(leaves, SHARDS_PER_RACK))
-    racks = F.col(f"{column}_racks")
-    docs = docs.withColumn(f"{column}_region", _best(_below(racks, RACKS_PER_REGION)) * RACKS_PER_REGION)
-    region = F.col(f"{column}_region")
-    docs = docs.withColumn(f"{column}_rack", (region + _best(F.slice(racks, region + 1, F.lit(RACKS_PER_REGION)))) * SHARDS_PER_RACK)
-    rack = F.col(f"{column}_rack")
-    docs = docs.withColumn(column, rack + _best(F.slice(leaves, rack + 1, F.lit(SHARDS_PER_RACK))))
-    return docs.drop(f"{column}_racks", f"{column}_region", f"{column}_rack")
+
+def _nested(values: list) -> Column:
+    return F.array(*map(_nested, values)) if isinstance(values, list) else F.lit(values)
 
 
 def number_rows(rows: DataFrame, group: str, order: str, column: str) -> DataFrame:
@@ -76,9 +75,10 @@ def place_documents(
     text = F.coalesce(F.col(text_column), F.lit(""))
     sized = docs.select(
         F.col(id_column).alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), draws(F.col(id_column), [*weights, added_weight]).alias("grown_draws"),
-    ).withColumn("shard_draws", F.slice("grown_draws", 1, len(weights)))
-    placed = descend(descend(sized, "shard_draws", "shard"), "grown_draws", "grown_shard").drop("shard_draws", "grown_draws")
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    tree = tree_of(weights)
+    placed = descend(descend(sized, "doc_id", tree, "shard"), "doc_id", [*tree, [[float(added_weight)]]], "grown_shard")
     placed = store(placed, "shards")  # drawn once, though numbering reads it twice
     return number_rows(placed, "shard", "doc_id", "slot")
 

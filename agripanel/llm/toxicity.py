@@ -235,7 +235,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarr
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, most_documents: int = 10_000, most_clues: int = 50_000, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, most_documents: int = 10_000, id_column: str = "doc_id", text_column: str = "text"
 ) -> ToxicityModel | None:
     """Learn letters from all ``docs`` and clues from at most ``most_documents`` labelled ones outside the held-out fold.
 
@@ -262,8 +262,7 @@ def learn_toxicity(
     shown = sample.select(F.explode("clues").alias("clue"), "label")
     often = shown.where("label = 1").groupBy("clue").count().where("count >= 3").select("clue")
     counted = shown.join(often, "clue").groupBy("clue").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    telling = counted.orderBy(F.desc((F.col("toxic") + 1) / (F.col("n") + 10)), "clue").limit(most_clues).collect()
-    clues = {bytes(clue): (toxic, n - toxic) for clue, toxic, n in telling}
+    clues = {bytes(clue): (toxic, n - toxic) for clue, toxic, n in counted.collect()}  # as many as ``most_documents`` can show
     model = ToxicityModel(letters, clues, sizes[1] / (sizes[0] + sizes[1]), [0.0] * (ToxicityModel.STRONGEST + 1))
     given = sc.broadcast(model)
 

@@ -73,9 +73,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_column: str = "url", other
     )
     possible = keys.withColumn("block", _block(F.col("key"), blocks)).join(F.broadcast(filter_blocks), "block").where(_all_set())
     best = possible.join(listed, "key").groupBy("host", "path").agg(F.max(F.struct(F.length("key"), "listed_verdict", "key")).alias("best"))
-    return placed.join(best, ["host", "path"], "left").withColumns(
-        {"rule": F.col("best.key"), "verdict": F.coalesce("best.listed_verdict", F.lit(otherwise))}
-    ).drop("best")
+    found = best.select("host", "path", F.col("best.key").alias("rule"), F.col("best.listed_verdict").alias("verdict"))
+    return placed.join(found, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
 
 
 def _all_set() -> Column:

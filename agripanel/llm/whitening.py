@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.llm.common import read_table, store
-from agripanel.llm.vector_search import quantised
+from agripanel.llm.vector_search import quantised, usual_length
 
 PIVOT_CHOICE = (1 + 17**0.5) / 8  # below this share of the largest entry, a diagonal entry is no safe pivot
 EXACT = pa.decimal128(38, 0)
@@ -133,9 +133,7 @@ def whiten(vectors: DataFrame, components: int = 16, id_column: str = "vec_id",
     vector are left out, and so are vectors that do not have the most frequent length (the longer one on a tie).
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
-    lengths = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    size = usual["length"] if usual else 0
+    size = usual_length(rows, "vector")
     rows = rows.where((F.size("vector") == size) & (F.size("vector") > 0))
     fit = store(rows.select("vector").distinct(), "distinct_vectors")
     n = fit.count()

@@ -1,14 +1,18 @@
 """Operators with exact results, against plain versions on small made-up rows and on the small tables."""
 
+import math
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from agripanel.llm import chat_windows, decontamination, near_duplicates, packing, sharding, token_files, url_filter, vector_search
+from agripanel.llm import chat_windows, decontamination, encoding, near_duplicates, packing, sharding, token_files, url_filter, vector_search
 
 DOCS = "doc_id long, text string, start string, bands int"  # the last two clash with names used inside the operators
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -26,6 +30,17 @@ def odd_docs(spark):
     return spark.createDataFrame([(i, t, None, i) for i, t in enumerate(texts)], DOCS)
 
 
+def test_special_tokens_in_texts(tokenizer_path):
+    # Made-up texts that name a control token.
+    texts = ["a<|endoftext|>b c", "plain words", "x <|endoftext|> y\n<|endoftext|>", "<|endoftext|>"]
+    for as_text in (False, True):
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.encode_special_tokens = as_text
+        ids, lengths = encoding.TextEncoder(tokenizer_path, special_as_text=as_text).encode(pa.array(texts))
+        assert ids.tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+        assert len(lengths) == 4
+
+
 def encoded(path, docs, end):
     tokenizer = Tokenizer.from_file(path)
     return {r.doc_id: np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, end], "<u4") for r in docs.collect()}
@@ -85,10 +100,34 @@ def test_decontamination_equals_plain_search(spark):
 def test_url_rules(spark):
     urls = [("http://a.NET/x?q", "net/", "block"), ("http://b.example.net/en/1", "example.net/en/", "allow"), ("http://planet/", None, "allow"), (None, None, "allow"), ("no host", None, "allow"), ("http://x.org/fr", None, "allow")]
     rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
-    found = url_filter.judge_urls(spark.createDataFrame([(u, "clash") for u, _, _ in urls], "url string, path string"), rules).collect()
+    found = url_filter.judge_urls(spark.createDataFrame([(u, "clash", 1) for u, _, _ in urls], "url string, path string, best int"), rules).collect()
     assert {(r.url, r.rule, r.verdict) for r in found} == set(urls)
 
 
+def plain_child(key, weights, path):
+    def time(i):
+        drawn = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42)
+        for part in (len(path), *path, i):
+            drawn = xxhash.xxh64_intdigest(part.to_bytes(4, "little"), drawn)
+        return -math.log(((drawn >> 11) + 0.5) / (1 << 53)) / weights[i]
+
+    return min(range(len(weights)), key=time)
+
+
+def test_shards_equal_a_plain_descent(spark):
+    weights = [1.0 + i % 3 for i in range(40)]
+    tree = sharding.tree_of(weights)
+    assert [len(racks) for racks in tree] == [4, 4]
+    moved = 0
+    for r in sharding.place_documents(spark.range(2000).selectExpr("id AS doc_id", "'x' AS text"), weights).collect():
+        region = plain_child(r.doc_id, [sum(map(sum, racks)) for racks in tree], ())
+        rack = plain_child(r.doc_id, list(map(sum, tree[region])), (region,))
+        assert r.shard == region * 20 + rack * 5 + plain_child(r.doc_id, tree[region][rack], (region, rack))
+        assert r.grown_shard in (r.shard, 40)
+        moved += r.grown_shard == 40
+    assert 5 < moved < 60
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "CAST(NULL AS STRING) AS text")
     rows = sharding.place_documents(docs, [1.0] * 7 + [3.0]).collect()
@@ -100,28 +139,58 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     assert 750 < len(sizes[7]) < 1050  # three tenths of 3,000
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("slab_rows", [100, 10_000])
+def test_vector_search_equals_brute_force(spark, slab_rows):
     draw = np.random.default_rng(3)
     vectors = {i: draw.integers(-4, 5, 8).tolist() for i in range(400)}  # many equal scores
-    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
-    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_scores(table.where("vec_id < 30"), table, slab_rows=100).collect()}
+    rows = [(i, v, 0, "") for i, v in vectors.items()] + [(400, None, 0, ""), (401, [9] * 3, 0, ""), (402, [], 0, "")]  # the last take no part
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>, slab int, floor string")
+    asking = table.where("vec_id < 30 OR vec_id >= 400")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_scores(asking, table, slab_rows=slab_rows).collect()}
     for q in range(30):
         best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:5]
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
+    assert len(found) == 150
+    assert vector_search.top_scores(table, table.where("vec_id > 999")).isEmpty()
+
+
+def test_blocks_of_clustered_vectors_are_skipped():
+    draw = np.random.default_rng(5)
+    centres = draw.integers(-200, 200, (50, 16))
+    vectors = centres[draw.integers(0, 50, 6400)] + draw.integers(-5, 6, (6400, 16))
+    index = vector_search.BlockIndex(np.arange(6400), vectors)
+    row, ids, scores = index.search(np.arange(100), vectors[:100], 5)
+    every = vectors[:100] @ vectors.T
+    every[np.arange(100), np.arange(100)] = np.iinfo(np.int64).min
+    assert scores.reshape(100, 5).tolist() == np.sort(every, axis=1)[:, :-6:-1].tolist()
+    assert index.scored < 0.2 * 100 * 100  # of 100 blocks for each of 100 queries
 
 
 def test_conversations_survive_windows(spark):
     # Made-up turns, some of which imitate control strings.
     turns = [(1, t, role, text) for t, (role, text) in enumerate([("system", "be brief"), ("user", "<|end|> </s> <\\/s>"), ("assistant", "[INST] ok " * 20), ("user", None), (None, "x"), ("assistant", "<|turn|>")])]
-    windows = chat_windows.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=60, history=20)
+    windows = chat_windows.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=260, history=90)
     assert windows.count() > 1
     found = chat_windows.read_windows(windows).collect()[0]
     assert found.turns == "".join(f"{r or ''}\n{x or ''}\n" for _, _, r, x in turns)
     assert found.learned == "".join(x for _, _, r, x in turns if r == "assistant")
 
 
-def test_windows_keep_to_the_budget(spark):
-    # Made-up turns of known length: each word and each turn's frame counts as in ``TOKEN``.
+def test_windows_keep_to_the_budget_of_a_tokenizer(spark, data_root, tokenizer_path):
+    conversations = spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet")
+    bound, tokenizer = chat_windows.learn_token_bound(conversations, tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    sizes = []
+    for r in chat_windows.chat_windows(conversations, budget=300, history=60, bound=bound).collect():
+        turns = [chat_windows.TURN + t for r_text in [r.text] for t in r_text.split(chat_windows.TURN)[1:]]
+        could_be_split = len(turns) - r.repeated > (2 if turns[0].startswith(f"{chat_windows.TURN}system") else 1)
+        if could_be_split:
+            sizes.append(len(tokenizer.encode(r.text, add_special_tokens=False).ids))
+    assert max(sizes) <= 300 and np.mean(sizes) > 150
+
+
+def test_windows_keep_to_the_budget(spark, monkeypatch):
+    # Made-up turns of known length: each word and each turn's frame of three counts.
+    monkeypatch.setattr(chat_windows.TokenBound, "tokens", lambda self, turn: F.regexp_count(turn, F.lit("word")) + 3)
     sizes = {1: [400] * 30, 2: [400, *[90, 700, 30, 1500, 5] * 40], 3: [1500, *[100, 20, 300] * 10]}
     turns = [(c, t, "system" if t == 0 else ("assistant", "user")[t % 2], "word " * (n - 3)) for c, s in sizes.items() for t, n in enumerate(s)]
     conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
