@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.llm.common import held_out, labelled_sample, read_table, store, text_bytes, text_slices
-from agripanel.llm.shingles import mix
 
 #: Letters that digits and signs stand for.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -44,31 +43,25 @@ MAY_BE_DISGUISED = (
 )
 #: Lower-cased letters and bytes beyond ASCII; all else parts words.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
-SLOT_BITS = 20  # of the table that holds the counts of letter runs; it has the same size for any corpus
 SLICE = 2_000_000
 BEGINNINGS = (4, 5, 6)
 
 
-def _runs(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(slot of each letter with the three before it in its word, slot of those three); spaces end a word."""
+def _runs(letters: np.ndarray) -> np.ndarray:
+    """Each letter with the three before it in its word, as one number; spaces end a word."""
     one, two, three = (np.concatenate([np.full(k, 32, np.uint8), letters])[: len(letters)] for k in (1, 2, 3))
     two = np.where(one == 32, np.uint8(32), two)
     three = np.where(two == 32, np.uint8(32), three)
-    before = three.astype(np.uint64) << np.uint64(16) | two.astype(np.uint64) << np.uint64(8) | one
-    real = (letters != 32) | (one != 32)
-    before, letter = before[real], letters[real]
-    return _slot(before << np.uint64(8) | letter), _slot(before | np.uint64(1 << 40))
-
-
-def _slot(codes: np.ndarray) -> np.ndarray:
-    return (mix(codes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    runs = np.stack([letters, one, two, three], axis=1).view("<u4").reshape(-1)
+    return runs[(letters != 32) | (one != 32)]
 
 
 @dataclass
 class LetterModel:
-    """How likely each letter is after the three before it, from counts of the whole corpus."""
+    """How likely each letter is after the three before it, from exact counts of the whole corpus."""
 
-    counts: np.ndarray
+    runs: np.ndarray  # in ascending order
+    until: np.ndarray  # how often all runs before each one occur together
     known: dict[tuple[bytes, bytes], float] = field(default_factory=dict)
 
     def cost(self, before: bytes, letter: str) -> float:
@@ -80,29 +73,28 @@ class LetterModel:
             if key not in self.known:
                 if len(self.known) > 200_000:
                     self.known.clear()
-                run, context = self.counts[_slot(np.array([code << 8 | byte, code | 1 << 40], np.uint64))]
-                self.known[key] = -float(np.log((run + 0.02) / (context + 0.02 * 40)))
+                first, run, after, last = self.until[np.searchsorted(self.runs, np.array([code << 8, code << 8 | byte, (code << 8 | byte) + 1, code + 1 << 8]))]
+                self.known[key] = -float(np.log((after - run + 0.02) / (last - first + 0.02 * 40)))
             total += self.known[key]
             before = before[1:] + bytes([byte])
         return total
 
 
 def learn_letters(docs: DataFrame, text_column: str = "text") -> LetterModel:
-    """Count letter runs over all documents; each task sends a table of bounded size."""
+    """Count letter runs over all documents: some ten thousand for each language, however long the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        runs, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0), SLICE):
-                for slots in _runs(LETTERS[text_bytes(texts)[0]]):
-                    counts += np.bincount(slots, minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(counts[slots])], names=["slot", "n"])
-
-    found = docs.select(text_column).mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << SLOT_BITS, np.float64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return LetterModel(counts)
+                new, often = np.unique(_runs(LETTERS[text_bytes(texts)[0]]), return_counts=True)
+                runs, place = np.unique(np.concatenate([runs, new]), return_inverse=True)
+                counts = np.bincount(place, weights=np.concatenate([counts, often]), minlength=len(runs)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64)), pa.array(counts)], names=["run", "n"])
+
+    found = docs.select(text_column).mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    order = np.argsort(found["run"].to_numpy())
+    return LetterModel(found["run"].to_numpy()[order], np.append(0, np.cumsum(found["n"].to_numpy()[order])))
 
 
 class Restorer:

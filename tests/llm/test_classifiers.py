@@ -1,8 +1,11 @@
 """Held-out accuracy of the trained scores on the small tables, and their behaviour on odd texts."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from agripanel.llm import quality, toxicity
 
@@ -15,6 +18,28 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_nonsense_scores_below_its_original(spark, data_root):
+    # Deliberately corrupted texts: random letters, and words in random order.
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    score = quality.quality_scorer(spark, quality.learn_quality(docs, labels))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(quality.held_out(docs.doc_id) & (F.length("text") > 200)).select("text")
+    texts, draw = [r.text for r in good.collect()], random.Random(1)
+    mixed = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") if "a" <= c <= "z" else c for c in text) for text in texts]
+    shuffled = [" ".join(draw.sample(words, len(words))) for words in map(str.split, texts)]
+    rows = spark.createDataFrame(list(zip(texts, mixed, shuffled, strict=True)), "text string, mixed string, shuffled string")
+    found = np.array([tuple(r) for r in rows.select(score("text"), score("mixed"), score("shuffled")).collect()])
+    assert len(found) and (found[:, 1:] < found[:, :1]).mean(axis=0).min() >= 0.9
+
+
+def test_long_texts_are_encoded_part_by_part(monkeypatch):
+    text = pa.array(["A long text, word by word. " * 1000], pa.large_string())
+    whole, passages = quality.encode_passages(text)
+    monkeypatch.setattr(quality, "SLICE", 4 * quality.PASSAGE_BYTES)
+    parts, again = quality.encode_passages(text)
+    assert passages.tolist() == again.tolist() == [27]
+    assert np.allclose(whole, parts, atol=0.01)  # only neighbours across parts are missing
+
+
 def test_passages_do_not_depend_on_neighbouring_texts():
     texts = ["ab", "", "A1!", "some longer text, 12 words", "x", "z" * 3000]
     together = quality.encode_passages(pa.array(texts, pa.large_string()))[0]
