@@ -50,11 +50,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def finished_copy(spark: SparkSession, path: str) -> str | None:
-    """The folder below ``path`` that an earlier call of :func:`written_once` finished writing, if any."""
+def finished_copies(spark: SparkSession, path: str) -> list[str]:
+    """The folders below ``path`` that hold a completely written table, in the order of their names."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return min(str(f.getPath().getParent()) for f in found) if found else None
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` that an earlier call of :func:`written_once` finished writing, if any."""
+    return next(iter(finished_copies(spark, path)), None)
 
 
 def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:

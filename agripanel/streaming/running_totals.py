@@ -5,8 +5,8 @@ arriving in a later batch adds nothing, and then summed per year in a
 streaming aggregation whose state also lives in the checkpoint.  Late rows for
 old years simply update their year's totals: there is no watermark, because
 no row may be dropped for arriving late.  Each micro-batch writes the full
-(small: one row per year) result table, replacing the previous one, so a
-replayed batch rewrites the same figures.
+(small: one row per year) result to a folder of its own.  Readers take the latest finished one, so they
+always find a whole table, and a replayed batch rewrites the same figures.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agripanel.functions.scalar import row_digest
+from agripanel.session import finished_copies
 from agripanel.sources.observations import OBSERVATION_SCHEMA
 from agripanel.streaming.ingest import ROW_DIGEST, keep_state_on_disk, observation_stream
 
@@ -32,9 +33,8 @@ def run_yearly_production(spark: SparkSession, source_dir: str, table_dir: str,
     totals = yearly_production_stream(observation_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("year").cast("int"), "production", F.col("n_rows").cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(table_dir)
+        totals = batch.select(F.col("year").cast("int"), "production", F.col("n_rows").cast("bigint"))
+        totals.write.mode("overwrite").parquet(f"{table_dir}/batch-{batch_id:010d}")
 
     q = (
         totals.writeStream.outputMode("complete")
@@ -49,4 +49,5 @@ def run_yearly_production(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    """The totals of the latest finished batch."""
+    return spark.read.parquet(finished_copies(spark, table_dir)[-1])
