@@ -99,8 +99,8 @@ def require_rows(df: DataFrame, what: str = "table") -> DataFrame:
     return df
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """The long table's columns of each distinct source row, the year code not counting, and its number of ``_copies``.
+def distinct_rows(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The long table's columns (and those of ``also``) of each distinct source row, the year code not counting, and its number of ``_copies``.
 
     The other columns take part as 128 bits of hashes, compared only between rows that agree in
     all long-table columns, so the shuffle carries no free text.  ``_nulls`` says which of them (in
@@ -109,7 +109,7 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     rest = _other_fields(raw)
     nulls = F.array(*[F.col(f.name).isNull() for f in rest])
     hashes = [F.xxhash64(F.lit(i), *[F.col(f.name) for f in rest]).alias(f"_hash_{i}") for i in range(2)]
-    rows = raw.select(*LONG_COLUMNS, *hashes, nulls.alias("_nulls"))
+    rows = raw.select(*LONG_COLUMNS, *also, *hashes, nulls.alias("_nulls"))
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_hash_0", "_hash_1")
 
 

@@ -43,8 +43,12 @@ def yearly_production_series(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def mean_growth(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean of the non-null year-over-year production changes per series."""
-    ch = yoy_change(yearly_production_series(long, keys), keys)
-    return ch.groupBy(*keys).agg(F.count("change").alias("n_changes"), F.avg("change").alias("mean_growth"))
+    return mean_change(yearly_production_series(long, keys), keys)
+
+
+def mean_change(yearly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`mean_growth`, from one ``production`` figure per series and year."""
+    return yoy_change(yearly, keys).groupBy(*keys).agg(F.count("change").alias("n_changes"), F.avg("change").alias("mean_growth"))
 
 
 def growth_ranking(growth: DataFrame, key: str, direction: str, k: int = 5) -> DataFrame:

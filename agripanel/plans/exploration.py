@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agripanel.operators import reshape, summaries, trends
 from agripanel.plans import common
+from agripanel.session import cut_lineage
 
 
 def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,15 +129,13 @@ def steepest_falling_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: row count, total production, mean production growth and its direction.
 
-    Frequencies and production totals come from one grouped pass over the long
-    table; growth is joined on item (one row per item on each side)."""
-    long = common.long(spark, data_dir)
-    e = F.col("element")
-    base = long.groupBy("item").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.when(e == "Production", F.col("value"))).alias("production_total"),
+    The long table is aggregated once, per item and year; all columns come from those few rows."""
+    made = F.when(F.col("element") == "Production", F.col("value"))
+    yearly = cut_lineage(
+        common.long(spark, data_dir).groupBy("item", "year").agg(F.count(F.lit(1)).alias("rows"), F.sum(made).alias("production"))
     )
-    growth = trends.mean_growth(long, ["item"]).select("item", "mean_growth")
+    base = yearly.groupBy("item").agg(F.sum("rows").alias("row_count"), F.sum("production").alias("production_total"))
+    growth = trends.mean_change(yearly.where("production IS NOT NULL"), ["item"]).select("item", "mean_growth")
     return base.join(growth, "item", "left").select(
         "item", "row_count", "production_total", "mean_growth", trends.trend_label().alias("trend")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agripanel.functions.scalar import zero_to_null
 from agripanel.operators import outliers, summaries, trends
-from agripanel.operators.cleaning import drop_duplicates
+from agripanel.operators.cleaning import distinct_rows
 from agripanel.plans import common, exploration, outlier_jobs
 from agripanel.session import cut_lineage
 from agripanel.sources.observations import read_table
@@ -113,8 +113,8 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_yield_trend_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield per item, unit and year, beside the mean over all items of that unit; missing values are left out."""
-    yields = common.raw(spark, data_dir).where("element = 'Yield' AND value != 0").drop("year_code")
-    sums = drop_duplicates(yields).groupBy("item", "unit", "year").agg(F.count("value").alias("n_values"), F.sum("value").alias("_sum"))
+    yields = common.raw(spark, data_dir).where("element = 'Yield' AND value != 0")
+    sums = distinct_rows(yields, ["unit"]).groupBy("item", "unit", "year").agg(F.count("value").alias("n_values"), F.sum("value").alias("_sum"))
     sums = cut_lineage(sums)
     units = sums.groupBy("unit", "year").agg((F.sum("_sum") / F.sum("n_values")).alias("unit_mean_yield"))
     return sums.join(units, ["unit", "year"]).select("item", "unit", "year", "n_values", (F.col("_sum") / F.col("n_values")).alias("mean_yield"), "unit_mean_yield")

@@ -133,6 +133,20 @@ def test_ingest_refuses_a_file_of_another_schema(spark, scratch, change):
         ingest.run_ingest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/q", f"{scratch}/c")
 
 
+def test_a_file_that_arrives_while_ingestion_starts_is_checked(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([observation(1)], OBSERVATION_SCHEMA)
+    rows.write.parquet(f"{scratch}/landing")
+    check = ingest.check_new_files
+
+    def check_then_land(*args):
+        check(*args)
+        rows.drop("note").write.mode("append").parquet(f"{scratch}/landing")
+
+    monkeypatch.setattr(ingest, "check_new_files", check_then_land)
+    with pytest.raises(StreamingQueryException, match="does not match its declared schema"):
+        ingest.run_ingest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/q", f"{scratch}/c")
+
+
 def test_upsert_keeps_latest_release_and_is_idempotent(spark, scratch):
     base = dt.datetime(2020, 1, 1)
     old = observation(0, value=5.0, released=base)
