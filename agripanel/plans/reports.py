@@ -11,7 +11,7 @@ from agripanel.operators.cleaning import distinct_rows
 from agripanel.plans import common, exploration, outlier_jobs
 from agripanel.session import cut_lineage
 from agripanel.sources.observations import read_table
-from agripanel.streaming.upsert import KEY, latest_per_key
+from agripanel.streaming.upsert import KEY
 
 # Codes of the crop measures in the export.
 AREA_HARVESTED, YIELD, PRODUCTION = 2310, 2320, 2330
@@ -19,8 +19,12 @@ FIRST_YEAR = 1961  # of the statistics; areas without a start year exist since t
 
 
 def current_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest release of every area, item, element and year; a zero counts as missing."""
-    return latest_per_key(common.raw(spark, data_dir)).withColumn("value", zero_to_null("value"))
+    """The latest value of every area, item, element and year; a zero counts as missing.
+
+    Of several values released at one time the greatest counts.  Names, units and flags are left out, so that they are not shuffled.
+    """
+    latest = F.max(F.struct("released_at", "value"))["value"]  # a missing value is the smallest
+    return common.raw(spark, data_dir).groupBy(*KEY).agg(latest.alias("value")).withColumn("value", zero_to_null("value"))
 
 
 def current_measures(spark: SparkSession, data_dir: str) -> DataFrame:
