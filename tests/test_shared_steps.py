@@ -19,3 +19,13 @@ def test_current_figures_carry_no_names(spark, data_root):
     assert found.columns == [*KEY, "value"]
     whole = latest_per_key(common.raw(spark, data)).selectExpr(*KEY, "nullif(value, 0) AS value")
     assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
+def test_repeats_are_compared_after_the_shuffle(spark):
+    at = dt.datetime(2020, 1, 1)
+    row = ("CLP", "Crops", 1, "Aland", 2330, "Production", "0015", "Maize", 2000, 2000, "t", 5.0, None, None, None, at)
+    other = row[:12] + ("A", None, None, at)
+    rows = distinct_rows(spark.createDataFrame([row, row, other], OBSERVATION_SCHEMA))
+    plan = _plan(rows)
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(r["_copies"] for r in rows.collect()) == [1, 2]
