@@ -29,3 +29,10 @@ def test_repeats_are_compared_after_the_shuffle(spark):
     plan = _plan(rows)
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
     assert sorted(r["_copies"] for r in rows.collect()) == [1, 2]
+
+
+def test_training_reads_a_written_long_table(spark, data_root, monkeypatch):
+    seen, widen = [], outliers.widen_measures
+    monkeypatch.setattr(outliers, "widen_measures", lambda long: seen.append(long) or widen(long))
+    outliers.trimmed_table(common.long(spark, f"{data_root}/sf0.001"))
+    assert "Exchange" not in _plan(seen[0])
