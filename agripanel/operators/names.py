@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agripanel.session import cut_lineage
 
 MOST_EDITS = 2
+NAMES_PER_TASK = 10_000  # each has some 200 shortened forms
 
 
 def shortened(text: Column) -> Column:
@@ -22,6 +23,12 @@ def shortened(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), once, twice))
 
 
+def with_keys(names: DataFrame, text: str) -> DataFrame:
+    """A row for each shortened form of ``text``, with its hash as ``key``; a task makes those of about ``NAMES_PER_TASK`` names."""
+    dealt = names.repartition(max(1, -(-names.count() // NAMES_PER_TASK)))
+    return dealt.withColumn("key", F.explode(F.transform(shortened(F.col(text)), lambda t: F.xxhash64(t))))
+
+
 def match_names(typed: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     """``column, match, distance`` for every distinct name in ``typed`` that means one of those in ``listed``.
 
@@ -36,9 +43,10 @@ def match_names(typed: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     open_names = asked.join(known, F.col(column) == F.col("match"), "left_anti").crossJoin(F.broadcast(longest))  # one row
     # A text longer than any listed name by more than the edits allowed means none, however long it is.
     open_names = open_names.where(F.length(plain(column)) <= F.col("longest") + MOST_EDITS)
-    left = open_names.select(column, plain(column).alias("a")).withColumn("key", F.explode(shortened(F.col("a"))))
-    right = known.select("match", plain("match").alias("b")).withColumn("key", F.explode(shortened(F.col("b"))))
-    near = left.join(right, "key").select(column, "match", "a", "b").distinct()
+    left = with_keys(open_names.select(column, plain(column).alias("a")), "a")
+    right = with_keys(known.select("match", plain("match").alias("b")), "b")
+    # Sorted, not broadcast: the shortened forms take far more room than the planner expects of the names.
+    near = left.join(right.hint("merge"), "key").select(column, "match", "a", "b").distinct()
     near = near.withColumn("distance", F.levenshtein("a", "b")).where(F.col("distance") <= MOST_EDITS)
     ranked = near.groupBy(column, "distance").agg(F.count(F.lit(1)).alias("equal"), F.min("match").alias("match"))
     nearest = ranked.groupBy(column).agg(F.min_by(F.struct("match", "distance", "equal"), "distance").alias("best"))

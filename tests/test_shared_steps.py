@@ -36,3 +36,12 @@ def test_training_reads_a_written_long_table(spark, data_root, monkeypatch):
     monkeypatch.setattr(outliers, "widen_measures", lambda long: seen.append(long) or widen(long))
     outliers.trimmed_table(common.long(spark, f"{data_root}/sf0.001"))
     assert "Exchange" not in _plan(seen[0])
+
+
+def test_names_are_matched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(names, "NAMES_PER_TASK", 2)
+    listed = spark.createDataFrame([("Maize",), ("Wheat",), ("Rye",), ("Oats",), ("Rice",)], "item string")
+    typed = spark.createDataFrame([("maise",), (" Wheat",), ("Oats",), ("Barley",), ("Rie",)], "item string")
+    assert names.with_keys(typed, "item").rdd.getNumPartitions() == 3
+    found = {r["item"]: (r["match"], r["distance"]) for r in names.match_names(typed, listed, "item").collect()}
+    assert found == {"maise": ("Maize", 1), " Wheat": ("Wheat", 0), "Oats": ("Oats", 0)}  # "Rie" is as near to Rye as to Rice
