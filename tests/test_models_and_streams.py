@@ -163,6 +163,18 @@ def test_upsert_keeps_latest_release_and_is_idempotent(spark, scratch):
     assert got == {2000: 7.0, 2001: 1.0}
 
 
+def test_a_batch_is_merged_in_one_pass(spark, scratch, monkeypatch):
+    # Made-up releases: missing and empty texts stay apart, and the stored rows take part in the only pass.
+    passes, best = [], upsert.latest_per_key
+    monkeypatch.setattr(upsert, "latest_per_key", lambda df: passes.append(df) or best(df))
+    empty, missing = (observation(0, year=year)[:12] + (flag, None, None, dt.datetime(2021, 1, 1)) for year, flag in ((2000, ""), (2001, None)))
+    older = observation(0, year=2000)
+    for i, rows in enumerate(([empty, missing], [older])):
+        upsert.merge_batch(spark.createDataFrame(rows, OBSERVATION_SCHEMA), i, f"{scratch}/table", f"{scratch}/staging", buckets=2)
+    assert len(passes) == 2
+    assert {r["year"]: r["flag"] for r in upsert.read_latest(spark, f"{scratch}/table").collect()} == {2000: "", 2001: None}
+
+
 def test_running_totals_count_each_distinct_row_once(spark, scratch):
     landing = f"{scratch}/landing"
     rows = [observation(i, value=float(i + 1), year=2000 + i % 2) for i in range(4)]
