@@ -35,7 +35,7 @@ def neighbour_median(figures: DataFrame, years: int = NEIGHBOUR_YEARS, by: Seque
 def find_spikes(figures: DataFrame) -> DataFrame:
     """Figures whose ratio to their neighbours' median lies beyond the 1.5-IQR fences of all ratios of their element."""
     known = neighbour_median(figures.where(F.col("value").isNotNull())).select(*SERIES, "year", "value", "neighbour_median")
-    ratios = cut_lineage(known.where("neighbour_median != 0").withColumn("ratio", F.col("value") / F.col("neighbour_median")))
+    ratios = cut_lineage(known.where("neighbour_median != 0")).withColumn("ratio", F.col("value") / F.col("neighbour_median"))  # cheaper to take again than to keep
     q = exact_quantiles(ratios, "ratio", [0.25, 0.75], by=["element_code"], names=["q1", "q3"])
     margin = IQR_FACTOR * (F.col("q3") - F.col("q1"))
     beyond = (F.col("ratio") < F.col("q1") - margin) | (F.col("ratio") > F.col("q3") + margin)

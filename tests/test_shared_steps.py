@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from agripanel.operators import names, outliers
+from agripanel.operators import names, outliers, series
 from agripanel.operators.cleaning import distinct_rows
 from agripanel.plans import common, reports
 from agripanel.sources.observations import OBSERVATION_SCHEMA
@@ -31,6 +31,14 @@ def test_repeats_are_compared_after_the_shuffle(spark):
     assert sorted(r["_copies"] for r in rows.collect()) == [1, 2]
 
 
+def test_ratios_to_neighbours_are_not_written(spark, monkeypatch):
+    kept, write = [], series.cut_lineage
+    monkeypatch.setattr(series, "cut_lineage", lambda df: kept.append(df.columns) or write(df))
+    figures = spark.createDataFrame([(1, "0015", 2330, 2000 + i, 900.0 if i == 9 else 10.0 + i % 3) for i in range(20)], "area_code long, item_code string, element_code long, year int, value double")
+    assert 2009 in [r["year"] for r in series.find_spikes(figures).collect()]
+    assert "ratio" not in kept[0]
+
+
 def test_training_reads_a_written_long_table(spark, data_root, monkeypatch):
     seen, widen = [], outliers.widen_measures
     monkeypatch.setattr(outliers, "widen_measures", lambda long: seen.append(long) or widen(long))
